@@ -37,15 +37,17 @@ def exact_sum(c: ColumnOrName, digits: int = 2) -> Column:
 def half_away_ratio(num: ColumnOrName, den: ColumnOrName, dp: int) -> Column:
     """num / den rounded half away from zero to ``dp`` decimals, computed exactly.
 
-    ``num`` and ``den`` must be integral (long or decimal(38,0)); ``den`` must be positive.
-    Returns a double, or null when either side is null or ``den`` is not positive.
+    ``num`` and ``den`` must be integral (long or decimal(38,0)).  Returns a double, or
+    null when either side is null or ``den`` is 0.
     """
     n = _col(num).cast("decimal(38,0)")
     d = _col(den).cast("decimal(38,0)")
+    n_pos = F.when(d < 0, -n).otherwise(n)
+    d_abs = F.abs(d)
     scale = 10**dp
-    magnitude = F.call_function("div", F.abs(n) * (2 * scale) + d, d * 2)
-    q = F.when(n < 0, -magnitude).otherwise(magnitude)
-    return F.when(d > 0, q.cast("double") / scale)
+    magnitude = F.call_function("div", F.abs(n_pos) * (2 * scale) + d_abs, d_abs * 2)
+    q = F.when(n_pos < 0, -magnitude).otherwise(magnitude)
+    return F.when(d != 0, q.cast("double") / scale)
 
 
 def scaled_to_double(total: ColumnOrName, digits: int = 2) -> Column:

@@ -13,11 +13,13 @@ def cents_sum(expr: str, digits: int = 2) -> str:
 
 
 def half_away(num: str, den: str, dp: int) -> str:
-    """num / den rounded half away from zero to ``dp`` decimals; num, den integral, den > 0."""
+    """num / den rounded half away from zero to ``dp`` decimals; num, den integral."""
     n = f"CAST(({num}) AS HUGEINT)"
     d = f"CAST(({den}) AS HUGEINT)"
-    mag = f"((2 * abs({n}) * {10**dp} + {d}) // (2 * {d}))"
-    return f"(CASE WHEN {d} > 0 THEN (CASE WHEN {n} < 0 THEN -{mag} ELSE {mag} END) / {float(10**dp)!r} END)"
+    np_ = f"(CASE WHEN {d} < 0 THEN -{n} ELSE {n} END)"
+    da = f"abs({d})"
+    mag = f"((2 * abs({np_}) * {10**dp} + {da}) // (2 * {da}))"
+    return f"(CASE WHEN {d} <> 0 THEN (CASE WHEN {np_} < 0 THEN -{mag} ELSE {mag} END) / {float(10**dp)!r} END)"
 
 
 def exact_mean(total: str, count: str, digits: int, dp: int) -> str:
