@@ -804,3 +804,5 @@ def trips_orc_roundtrip_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 
 RAW_TRIPS_SQL = "SELECT * FROM trips"
+TRIP_FILES_REWRITE_SQL = RAW_TRIPS_SQL
+TRIPS_ORC_ROUNDTRIP_SQL = RAW_TRIPS_SQL
