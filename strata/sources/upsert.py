@@ -92,9 +92,9 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     clash = repeated.join(target.select(*keys), on=keys, how="left_semi").limit(1).collect()
     if clash:
         raise UpsertConflict(f"a target row matches several change rows, for example key {clash[0].asDict()}")
-    kept = target.join(keyed, on=keys, how="left_anti")
+    kept = target.join(keyed, on=keys, how="left_anti").select(*cols)
     updated = target.select(*keys).join(keyed, on=keys, how="inner").select(*cols)
-    inserted = changes.join(target.select(*keys), on=keys, how="left_anti")
+    inserted = changes.join(target.select(*keys), on=keys, how="left_anti").select(*cols)
     return kept.unionByName(updated).unionByName(inserted)
 
 
