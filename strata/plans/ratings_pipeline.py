@@ -30,16 +30,20 @@ RAW_MOVIES_SCHEMA = StructType(
     [StructField("movieId", LongType()), StructField("title", StringType()), StructField("genres", StringType())]
 )
 
-#: Gold report names and their sort orders.
-REPORTS = {
-    "top_movies": [F.col("mean_rating").desc(), F.col("n_ratings").desc(), F.col("movieId").asc()],
-    "genre_popularity": [F.col("n_ratings").desc(), F.col("genre").asc()],
-    "top_movies_per_genre": [F.col("genre").asc(), F.col("rank").asc()],
-    "user_activity": [F.col("n_ratings").desc(), F.col("userId").asc()],
-    "ratings_by_year": [F.col("rating_year").asc()],
+#: Gold report names and their sort orders as (column, descending) pairs.
+REPORT_ORDER = {
+    "top_movies": [("mean_rating", True), ("n_ratings", True), ("movieId", False)],
+    "genre_popularity": [("n_ratings", True), ("genre", False)],
+    "top_movies_per_genre": [("genre", False), ("rank", False)],
+    "user_activity": [("n_ratings", True), ("userId", False)],
+    "ratings_by_year": [("rating_year", False)],
 }
 
 
+def _order(name: str) -> list:
+    return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in REPORT_ORDER[name]]
+
+
 def write_silver_ratings(clean: DataFrame, path: str) -> int:
     """Write clean ratings partitioned by ``rating_year``; returns the rows written,
     counted while writing (no second pass)."""
@@ -114,7 +118,7 @@ def ratings_pipeline(
         "ratings_by_year": r.ratings_by_year(ratings),
     }
     for name, report in reports.items():
-        sink_csv_report(report, f"{base}/gold/{name}", REPORTS[name])
+        sink_csv_report(report, f"{base}/gold/{name}", _order(name))
     return ratings
 
 
