@@ -6,6 +6,9 @@ by adding or dividing doubles can land on the wrong side of a tie (4.225 is stor
 sums of money and ratings are carried as whole numbers of the smallest unit (cents,
 hundredths of a star) and the final division is done in integer arithmetic.  The result
 is independent of partitioning and of the engine that computes it.
+
+Helpers that take ``str`` arguments treat them as Spark SQL expression text (a plain
+column name is such a text); the expression is then built in one step with ``F.expr``.
 """
 
 from __future__ import annotations
@@ -25,42 +28,65 @@ def _col(c: ColumnOrName) -> Column:
 
 def scaled_long(c: ColumnOrName, digits: int) -> Column:
     """The value times 10**digits as a whole number (cents for money with digits=2)."""
-    return F.round(_col(c) * (10**digits)).cast("long")
+    if isinstance(c, str):
+        return F.expr(f"CAST(round({c} * {10**digits}) AS BIGINT)")
+    return F.round(c * (10**digits)).cast("long")
 
 
 def exact_sum(c: ColumnOrName, digits: int = 2) -> Column:
-    """Aggregate: exact sum of a column whose values have at most ``digits`` decimals,
-    returned as a whole number of units of 10**-digits (a decimal(38,0))."""
-    return F.sum(scaled_long(c, digits).cast("decimal(38,0)"))
+    """Aggregate: exact sum of a column whose values have at most ``digits`` decimals, as
+    a whole number of units of 10**-digits."""
+    return F.sum(scaled_long(c, digits))
 
 
-def half_away_ratio(num: ColumnOrName, den: ColumnOrName, dp: int) -> Column:
-    """num / den rounded half away from zero to ``dp`` decimals, computed exactly.
+def half_away_sql(num: str, den: str, dp: int, wide: bool = True) -> str:
+    """Spark SQL text for num / den rounded half away from zero to ``dp`` decimals.
 
-    ``num`` and ``den`` must be integral (long or decimal(38,0)).  Returns a double, or
-    null when either side is null or ``den`` is 0.
+    ``num`` and ``den`` are SQL texts of integral values.  With ``wide`` (for sums over
+    many rows) the arithmetic runs in decimal(38,0); without it in 64-bit integers, which
+    is faster per row and exact while ``2 * |num| * 10**dp`` stays below 9.2e18.  The
+    result is a double, or null when either side is null or ``den`` is 0.
     """
-    n = _col(num).cast("decimal(38,0)")
-    d = _col(den).cast("decimal(38,0)")
+    t = "DECIMAL(38,0)" if wide else "BIGINT"
+    n, d = f"CAST(({num}) AS {t})", f"CAST(({den}) AS {t})"
+    n_pos = f"(CASE WHEN {d} < 0 THEN -{n} ELSE {n} END)"
+    d_abs = f"abs({d})"
+    mag = f"((abs({n_pos}) * {2 * 10**dp} + {d_abs}) div ({d_abs} * 2))"
+    return (
+        f"(CASE WHEN {d} <> 0 THEN CAST(CASE WHEN {n_pos} < 0 THEN -{mag} ELSE {mag} END AS DOUBLE)"
+        f" / {float(10**dp)!r} END)"
+    )
+
+
+def half_away_ratio(num: ColumnOrName, den: ColumnOrName, dp: int, wide: bool = True) -> Column:
+    """num / den rounded half away from zero to ``dp`` decimals, computed exactly; see
+    :func:`half_away_sql`.  Column arguments are supported but cost more to plan."""
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(half_away_sql(num, den, dp, wide))
+    t = "decimal(38,0)" if wide else "long"
+    n = _col(num).cast(t)
+    d = _col(den).cast(t)
     n_pos = F.when(d < 0, -n).otherwise(n)
     d_abs = F.abs(d)
-    scale = 10**dp
-    magnitude = F.call_function("div", F.abs(n_pos) * (2 * scale) + d_abs, d_abs * 2)
+    magnitude = F.call_function("div", F.abs(n_pos) * (2 * 10**dp) + d_abs, d_abs * 2)
     q = F.when(n_pos < 0, -magnitude).otherwise(magnitude)
-    return F.when(d != 0, q.cast("double") / scale)
+    return F.when(d != 0, q.cast("double") / (10**dp))
 
 
 def scaled_to_double(total: ColumnOrName, digits: int = 2) -> Column:
     """Turn an exact sum of units of 10**-digits back into the double it stands for."""
-    return _col(total).cast("double") / (10**digits)
+    if isinstance(total, str):
+        return F.expr(f"CAST(({total}) AS DOUBLE) / {float(10**digits)!r}")
+    return total.cast("double") / (10**digits)
 
 
-def exact_mean(total: ColumnOrName, count: ColumnOrName, digits: int, dp: int) -> Column:
+def exact_mean(total: str, count: str, digits: int, dp: int) -> Column:
     """Mean of values held as an exact scaled sum, rounded half away from zero to ``dp``.
 
-    ``total`` is the sum of ``value * 10**digits``; the mean is total / (count * 10**digits).
+    ``total`` (SQL text) is the sum of ``value * 10**digits`` and ``count`` (SQL text) the
+    number of values; the mean is total / (count * 10**digits).
     """
-    return half_away_ratio(total, _col(count).cast("decimal(38,0)") * (10**digits), dp)
+    return F.expr(half_away_sql(total, f"({count}) * {10**digits}", dp, wide=True))
 
 
 def round_half_away(c: ColumnOrName, dp: int) -> Column:

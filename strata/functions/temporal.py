@@ -12,10 +12,6 @@ from pyspark.sql import functions as F
 from strata.functions.numeric import ColumnOrName, _col, half_away_ratio
 
 
-def _ntz_epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_utc_date(epoch_seconds: ColumnOrName) -> Column:
     """UTC calendar date of an epoch-seconds value."""
     days = F.floor(_col(epoch_seconds) / 86400).cast("int")
@@ -33,22 +29,30 @@ def epoch_to_instant(epoch_seconds: ColumnOrName) -> Column:
 
 
 def wallclock_seconds(ts: ColumnOrName) -> Column:
-    """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00:00 of the same clock."""
-    return F.timestamp_diff("SECOND", _ntz_epoch(), _col(ts).cast("timestamp_ntz"))
+    """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00:00 of the same clock,
+    built from its calendar parts so that no session time zone is involved."""
+    t = _col(ts)
+    day = F.unix_date(F.to_date(t)).cast("long")
+    return day * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
 def duration_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """end - start in whole seconds of the stored wall-clock values (may be 0 or negative)."""
-    return wallclock_seconds(end) - wallclock_seconds(start)
+    """end - start in whole seconds of the stored wall-clock values (may be 0 or negative).
+
+    Both sides must be ``timestamp_ntz``; the difference is then taken on the wall clock,
+    never through a time zone, so a drive across a daylight-saving change is not shifted.
+    """
+    return F.timestamp_diff("SECOND", _col(start), _col(end))
 
 
 def duration_minutes(start: ColumnOrName, end: ColumnOrName, dp: int | None = 1) -> Column:
     """Whole-second difference divided by 60, rounded half away from zero to ``dp``
     (exactly, from the integer seconds); ``dp=None`` keeps the unrounded double."""
-    secs = duration_seconds(start, end)
     if dp is None:
-        return secs / 60.0
-    return half_away_ratio(secs, F.lit(60), dp)
+        return duration_seconds(start, end) / 60.0
+    if isinstance(start, str) and isinstance(end, str):
+        return half_away_ratio(f"timestampdiff(SECOND, `{start}`, `{end}`)", "60", dp, wide=False)
+    return half_away_ratio(duration_seconds(start, end), F.lit(60), dp, wide=False)
 
 
 def wallclock_date(ts: ColumnOrName) -> Column:

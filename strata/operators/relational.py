@@ -30,12 +30,17 @@ def join_lookup(
     fact_key: str,
     dim_key: str | None = None,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
-    """Join a fact table to a dimension on one key without shuffling the fact when the
-    dimension is small.  ``how`` is ``left`` (unmatched facts keep null labels) or
-    ``inner``.  When the key names differ, both columns are kept."""
-    right = bounded_broadcast(dim, max_broadcast_rows)
+    """Join a fact table to a dimension on one key; ``how`` is ``left`` (unmatched facts
+    keep null labels) or ``inner``.  When the key names differ, both columns are kept.
+
+    By default the physical join is left to Spark's size checks: the dimension is
+    broadcast when its estimated size is below ``spark.sql.autoBroadcastJoinThreshold``
+    (and adaptive execution re-checks the real size at run time), otherwise both sides are
+    shuffled.  Passing ``max_broadcast_rows`` adds an explicit row-count check and hint.
+    """
+    right = dim if max_broadcast_rows is None else bounded_broadcast(dim, max_broadcast_rows)
     if dim_key is None or dim_key == fact_key:
         return fact.join(right, on=fact_key, how=how)
     return fact.join(right, fact[fact_key] == right[dim_key], how)

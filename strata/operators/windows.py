@@ -146,9 +146,8 @@ def bucketed_running_stats(
     )
     joined = within.join(offsets, on=[key, "__bucket"], how="inner")
     running_count = (F.col("__cnt") + F.col("__ocnt")).cast("long")
-    running_sum = F.col("__sum") + F.col("__osum")
     return joined.withColumn("running_count", running_count).withColumn(
-        "running_mean", exact_mean(running_sum, F.col("running_count"), value_digits, mean_dp)
+        "running_mean", exact_mean("__sum + __osum", "running_count", value_digits, mean_dp)
     ).drop("__bucket", "__v", "__cnt", "__sum", "__ocnt", "__osum")
 
 

@@ -19,7 +19,7 @@ from strata.functions.text import split_list
 from strata.operators.relational import vocabulary_size, word_count
 from strata.operators.windows import bucketed_next_row, bucketed_running_stats, rank_rows, top_n_per_group
 from strata.plans import oracle_sql as q
-from strata.runtime import table_path
+from strata.plans.tables import read_table
 
 #: The tag a film carries when it has none.
 NO_TAG = "(no genres listed)"
@@ -30,11 +30,11 @@ DAY_SECONDS = 86400
 
 
 def read_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "ratings"))
+    return read_table(spark, tables_dir, "ratings")
 
 
 def read_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "movies"))
+    return read_table(spark, tables_dir, "movies")
 
 
 # ------------------------------------------------------------------ cleaning

@@ -14,7 +14,7 @@ from strata.functions.numeric import half_away_ratio
 from strata.functions.temporal import month_start
 from strata.operators.profiling import reconcile_counts
 from strata.plans import oracle_sql as q
-from strata.runtime import table_path
+from strata.plans.tables import read_table
 from strata.sources.files import scan_csv_by_header, scan_partitioned, sink_partitioned
 
 #: The two property types analysed: flats and houses.
@@ -50,7 +50,7 @@ SALES_SCHEMA = StructType(
 
 
 def read_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "property_sales"))
+    return read_table(spark, tables_dir, "property_sales")
 
 
 def clean_property_sales(raw: DataFrame) -> DataFrame:
@@ -136,9 +136,10 @@ def monthly_price_trend(clean: DataFrame) -> DataFrame:
     )
     monthly = agg.select("month", "n_sales", _mean_price().alias("mean_price_m2"))
     with_prev = monthly.withColumn("prev_mean_price_m2", F.lag("mean_price_m2").over(Window.orderBy("month")))
-    cur = F.col("mean_price_m2").cast("long")
-    prev = F.col("prev_mean_price_m2").cast("long")
-    return with_prev.withColumn("change_pct", half_away_ratio((cur - prev) * 100, prev, 1)).orderBy("month")
+    change = "(CAST(mean_price_m2 AS BIGINT) - CAST(prev_mean_price_m2 AS BIGINT)) * 100"
+    return with_prev.withColumn(
+        "change_pct", half_away_ratio(change, "CAST(prev_mean_price_m2 AS BIGINT)", 1)
+    ).orderBy("month")
 
 
 MONTHLY_PRICE_TREND_SQL = (

@@ -14,10 +14,11 @@ from strata.functions.buckets import bucketize
 from strata.functions.numeric import exact_mean, half_away_ratio, miles_to_km, safe_ratio, scaled_long, scaled_to_double
 from strata.functions.temporal import duration_minutes, duration_seconds, month_start, wallclock_date
 from strata.operators.cleaning import fill_nulls, filter_period
-from strata.operators.relational import bounded_broadcast, join_lookup, rows_at_max, top_k
+from strata.operators.relational import join_lookup, rows_at_max, top_k
 from strata.operators.windows import top_n_per_group
 from strata.plans import oracle_sql as q
-from strata.runtime import new_folder, table_path
+from strata.plans.tables import read_table
+from strata.runtime import new_folder
 
 #: Raw trip columns, in file order.
 TRIP_COLUMNS = [
@@ -43,11 +44,11 @@ CARD = 1
 
 
 def read_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "trips"))
+    return read_table(spark, tables_dir, "trips")
 
 
 def read_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "zones"))
+    return read_table(spark, tables_dir, "zones")
 
 
 def _cents(c: str) -> Column:
@@ -385,7 +386,7 @@ def top_routes(clean: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
         [F.col("n_trips").desc(), F.col("revenue_cents").desc(), F.col("PULocationID").asc(), F.col("DOLocationID").asc()],
         k,
     )
-    z = bounded_broadcast(zones.select("LocationID", "Borough", "Zone"))
+    z = zones.select("LocationID", "Borough", "Zone")
     pu = z.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("pickup_borough"),
                   F.col("Zone").alias("pickup_zone"))
     do = z.select(F.col("LocationID").alias("DOLocationID"), F.col("Borough").alias("dropoff_borough"),
@@ -441,12 +442,11 @@ def daily_revenue_trend(raw: DataFrame, start: str = "2024-01-01", end: str = "2
             "n7": F.count(F.lit(1)).over(w7),
         }
     )
-    change_cents = F.col("revenue_cents") - F.col("prev_cents")
     return daily.select(
         "day", "n_trips", _revenue().alias("revenue"),
         _revenue("prev_cents").alias("prev_revenue"),
-        _revenue(change_cents).alias("change"),
-        half_away_ratio(change_cents * 100, F.col("prev_cents"), 1).alias("change_pct"),
+        _revenue("revenue_cents - prev_cents").alias("change"),
+        half_away_ratio("(revenue_cents - prev_cents) * 100", "prev_cents", 1).alias("change_pct"),
         exact_mean("sum7", "n7", 2, 2).alias("avg7"),
     ).orderBy("day")
 
@@ -511,7 +511,7 @@ def monthly_revenue_trend(clean: DataFrame) -> DataFrame:
     with_prev = monthly.withColumn("prev_cents", F.lag("revenue_cents").over(w))
     return with_prev.select(
         "month", "n_trips", _revenue().alias("revenue"), _revenue("prev_cents").alias("prev_revenue"),
-        half_away_ratio((F.col("revenue_cents") - F.col("prev_cents")) * 100, F.col("prev_cents"), 1).alias("change_pct"),
+        half_away_ratio("(revenue_cents - prev_cents) * 100", "prev_cents", 1).alias("change_pct"),
     ).orderBy("month")
 
 
@@ -573,7 +573,7 @@ def top_trips_per_zone(
         kept.select("PULocationID", "tpep_pickup_datetime", "trip_distance", "total_amount"), ["PULocationID"], order, n
     )
     with_share = best.join(totals, "PULocationID", "inner").withColumn(
-        "share_pct", half_away_ratio(_cents("total_amount") * 100, F.col("zone_cents"), 3)
+        "share_pct", half_away_ratio("CAST(round(total_amount * 100) AS BIGINT) * 100", "zone_cents", 3)
     )
     named = join_lookup(with_share, zones.select("LocationID", "Borough", "Zone"), "PULocationID", "LocationID")
     return named.select(
