@@ -28,9 +28,10 @@ def _col(c: ColumnOrName) -> Column:
 
 def scaled_long(c: ColumnOrName, digits: int) -> Column:
     """The value times 10**digits as a whole number (cents for money with digits=2)."""
+    s = float(10**digits)
     if isinstance(c, str):
-        return F.expr(f"CAST(round({c} * {10**digits}) AS BIGINT)")
-    return F.round(c * (10**digits)).cast("long")
+        return F.expr(f"CAST(sign({c}) * floor(abs({c}) * {s!r} + 0.5) AS BIGINT)")
+    return (F.signum(c) * F.floor(F.abs(c) * s + 0.5)).cast("long")
 
 
 def exact_sum(c: ColumnOrName, digits: int = 2) -> Column:
@@ -89,21 +90,37 @@ def exact_mean(total: str, count: str, digits: int, dp: int) -> Column:
     return F.expr(half_away_sql(total, f"({count}) * {10**digits}", dp, wide=True))
 
 
+def round_half_away_sql(x: str, dp: int) -> str:
+    """Spark SQL text rounding the double ``x`` half away from zero to ``dp`` decimals:
+    sign(x) * floor(|x| * 10**dp + 0.5) / 10**dp.  Per row this is several times cheaper
+    than ``round``, which goes through a decimal; NaN and infinities pass through."""
+    s = float(10**dp)
+    return (
+        f"(CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN ({x})"
+        f" ELSE sign({x}) * CAST(floor(abs({x}) * {s!r} + 0.5) AS DOUBLE) / {s!r} END)"
+    )
+
+
 def round_half_away(c: ColumnOrName, dp: int) -> Column:
-    """Round a double half away from zero on its shortest decimal form (4.225 -> 4.23)."""
-    return F.round(_col(c), dp)
+    """Round a double half away from zero; see :func:`round_half_away_sql`.  ``c`` may be
+    a column or SQL text."""
+    if isinstance(c, str):
+        return F.expr(round_half_away_sql(c, dp))
+    s = float(10**dp)
+    rounded = F.signum(c) * F.floor(F.abs(c) * s + 0.5).cast("double") / s
+    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c).otherwise(rounded)
 
 
 def safe_ratio(num: ColumnOrName, den: ColumnOrName, dp: int | None = None) -> Column:
     """num / den when den > 0, else null; optionally rounded half away from zero."""
     ratio = F.when(_col(den) > 0, F.try_divide(_col(num), _col(den)))
-    return ratio if dp is None else F.round(ratio, dp)
+    return ratio if dp is None else round_half_away(ratio, dp)
 
 
 def pct_change(current: ColumnOrName, previous: ColumnOrName, dp: int = 1) -> Column:
     """100 * (current - previous) / previous, rounded; null when previous is null or 0."""
     prev = _col(previous)
-    return F.when(prev != 0, F.round(F.try_divide((_col(current) - prev) * 100.0, prev), dp))
+    return F.when(prev != 0, round_half_away(F.try_divide((_col(current) - prev) * 100.0, prev), dp))
 
 
 def miles_to_km(c: ColumnOrName) -> Column:

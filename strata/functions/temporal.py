@@ -29,20 +29,19 @@ def epoch_to_instant(epoch_seconds: ColumnOrName) -> Column:
 
 
 def wallclock_seconds(ts: ColumnOrName) -> Column:
-    """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00:00 of the same clock,
-    built from its calendar parts so that no session time zone is involved."""
-    t = _col(ts)
-    day = F.unix_date(F.to_date(t)).cast("long")
-    return day * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    """Whole seconds of a ``timestamp_ntz`` wall-clock value since 1970-01-01 00:00:00 of
+    the same clock.  ``unix_timestamp`` reads a value without a zone as UTC, so no session
+    time zone is involved."""
+    return F.unix_timestamp(_col(ts))
 
 
 def duration_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
     """end - start in whole seconds of the stored wall-clock values (may be 0 or negative).
 
-    Both sides must be ``timestamp_ntz``; the difference is then taken on the wall clock,
-    never through a time zone, so a drive across a daylight-saving change is not shifted.
+    Both sides must be ``timestamp_ntz``; the difference is taken on the wall clock, never
+    through a time zone, so a drive across a daylight-saving change is not shifted.
     """
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    return wallclock_seconds(end) - wallclock_seconds(start)
 
 
 def duration_minutes(start: ColumnOrName, end: ColumnOrName, dp: int | None = 1) -> Column:
@@ -51,7 +50,8 @@ def duration_minutes(start: ColumnOrName, end: ColumnOrName, dp: int | None = 1)
     if dp is None:
         return duration_seconds(start, end) / 60.0
     if isinstance(start, str) and isinstance(end, str):
-        return half_away_ratio(f"timestampdiff(SECOND, `{start}`, `{end}`)", "60", dp, wide=False)
+        secs = f"unix_timestamp(`{end}`) - unix_timestamp(`{start}`)"
+        return half_away_ratio(secs, "60", dp, wide=False)
     return half_away_ratio(duration_seconds(start, end), F.lit(60), dp, wide=False)
 
 

@@ -12,6 +12,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.numeric import round_half_away
+
 
 def held_out_flag(df: DataFrame, test_percent: int = 20, seed: int = 42) -> Column:
     """True for the held-out share of rows, chosen by a hash of their content, so the split
@@ -45,7 +47,7 @@ def predict(model: PipelineModel, df: DataFrame, label: str, dp: int = 2) -> Dat
     """Actual and predicted label, both rounded to ``dp`` decimals, plus the raw prediction."""
     scored = model.transform(df)
     return scored.select(
-        "*", F.round(F.col(label), dp).alias("actual"), F.round(F.col("prediction"), dp).alias("predicted")
+        "*", round_half_away(F.col(label), dp).alias("actual"), round_half_away(F.col("prediction"), dp).alias("predicted")
     ).drop("features")
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import exact_mean, scaled_long
+from strata.functions.numeric import exact_mean, round_half_away, scaled_long
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:
@@ -61,12 +61,12 @@ def period_change(df: DataFrame, order: str, value: str, dp_change: int = 2, dp_
     prev = F.lag(value).over(w)
     return (
         df.withColumn("prev_" + value, prev)
-        .withColumn("change", F.round(F.col(value) - F.col("prev_" + value), dp_change))
+        .withColumn("change", round_half_away(F.col(value) - F.col("prev_" + value), dp_change))
         .withColumn(
             "change_pct",
             F.when(
                 F.col("prev_" + value) != 0,
-                F.round(F.try_divide(F.col("change") * 100.0, F.col("prev_" + value)), dp_pct),
+                round_half_away(F.try_divide(F.col("change") * 100.0, F.col("prev_" + value)), dp_pct),
             ),
         )
     )
@@ -81,7 +81,7 @@ def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], valu
 def moving_average(df: DataFrame, order: str, value: str, n: int = 7, dp: int = 2, name: str = "avg7") -> DataFrame:
     """Mean of this row and the ``n - 1`` rows before it; early rows use a shorter frame."""
     w = Window.orderBy(order).rowsBetween(-(n - 1), 0)
-    return df.withColumn(name, F.round(F.avg(value).over(w), dp))
+    return df.withColumn(name, round_half_away(F.avg(value).over(w), dp))
 
 
 def moving_average_range(
@@ -91,7 +91,7 @@ def moving_average_range(
     the window.  Also returns ``days_in_window``."""
     w = Window.orderBy(F.unix_date(F.col(day))).rangeBetween(-(days - 1), 0)
     return df.withColumns(
-        {name: F.round(F.avg(value).over(w), dp), "days_in_window": F.count(F.lit(1)).over(w)}
+        {name: round_half_away(F.avg(value).over(w), dp), "days_in_window": F.count(F.lit(1)).over(w)}
     )
 
 
@@ -103,7 +103,7 @@ def share_of_group(df: DataFrame, keys: Sequence[str], value: str, dp: int = 3)
     """
     totals = df.groupBy(*keys).agg(F.sum(value).alias("group_total"))
     return df.join(totals, on=list(keys), how="inner").withColumn(
-        "share_pct", F.round(F.try_divide(F.col(value) * 100.0, F.col("group_total")), dp)
+        "share_pct", round_half_away(F.try_divide(F.col(value) * 100.0, F.col("group_total")), dp)
     )
 
 

@@ -33,5 +33,7 @@ def units_to_double(total: str, digits: int = 2) -> str:
 
 
 def round_double(expr: str, dp: int) -> str:
-    """Round a double half away from zero on its decimal form, as Spark's ``round`` does."""
-    return f"CAST(round(CAST(({expr}) AS DECIMAL(38,12)), {dp}) AS DOUBLE)"
+    """Round a double half away from zero: sign(x) * floor(|x| * 10**dp + 0.5) / 10**dp."""
+    s = float(10**dp)
+    x = f"({expr})"
+    return f"(CASE WHEN isnan({x}) THEN {x} ELSE sign({x}) * floor(abs({x}) * {s!r} + 0.5) / {s!r} END)"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from strata.functions.numeric import half_away_ratio
+from strata.functions.numeric import half_away_ratio, round_half_away
 from strata.functions.temporal import month_start
 from strata.operators.profiling import reconcile_counts
 from strata.plans import oracle_sql as q
@@ -63,7 +63,7 @@ def clean_property_sales(raw: DataFrame) -> DataFrame:
     kept = unique.where(
         (F.col("valeur_fonciere") > 0) & (F.col("surface_reelle_bati") > 0) & F.col("type_local").isin(HOUSING_TYPES)
     )
-    priced = kept.withColumn("price_m2", F.round(F.col("valeur_fonciere") / F.col("surface_reelle_bati"), 0))
+    priced = kept.withColumn("price_m2", round_half_away("valeur_fonciere / surface_reelle_bati", 0))
     low, high = PRICE_M2_BOUNDS
     return priced.where(F.col("price_m2").between(low, high)).withColumn(
         "sale_month", F.month("date_mutation").cast("int")

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.buckets import bucketize
-from strata.functions.numeric import exact_mean, half_away_ratio, miles_to_km, safe_ratio, scaled_long, scaled_to_double
+from strata.functions.numeric import (
+    exact_mean,
+    half_away_ratio,
+    miles_to_km,
+    round_half_away,
+    safe_ratio,
+    scaled_long,
+    scaled_to_double,
+)
 from strata.functions.temporal import duration_minutes, duration_seconds, month_start, wallclock_date
 from strata.operators.cleaning import fill_nulls, filter_period
 from strata.operators.relational import join_lookup, rows_at_max, top_k
@@ -182,7 +190,7 @@ def trip_metrics(raw: DataFrame) -> DataFrame:
     minutes and mean of the per-trip fare per km (each rounded to 2 dp first).  Both means
     come from exact integer sums."""
     kept = raw.where((F.col("trip_distance") > 0) & (F.col("total_amount") > 0))
-    per_km = F.round(F.try_divide(F.col("fare_amount"), miles_to_km("trip_distance")), 2)
+    per_km = round_half_away("try_divide(fare_amount, trip_distance * 1.60934)", 2)
     agg = kept.agg(
         F.count(F.lit(1)).alias("n_trips"),
         F.sum(duration_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime").cast("decimal(38,0)")).alias("secs"),
