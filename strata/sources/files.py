@@ -11,6 +11,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 #: CSV options shared by readers and writers: a doubled quote inside a quoted field stands
 #: for one quote, so titles with commas and quotes survive a round trip.
 CSV_QUOTING = {"quote": '"', "escape": '"'}
+#: Writer options that keep text exactly as stored (Spark trims by default when writing).
+CSV_EXACT_WRITE = {**CSV_QUOTING, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 # ---------------------------------------------------------------- scans
@@ -109,7 +111,7 @@ def sink_csv_report(df: DataFrame, path: str, order: Sequence[Column] | None = N
     Meant for aggregated reports only: every row passes through one writer task.
     """
     out = df.orderBy(*order) if order else df
-    out.coalesce(1).write.mode("overwrite").options(header=True, **CSV_QUOTING).csv(path)
+    out.coalesce(1).write.mode("overwrite").options(header=True, **CSV_EXACT_WRITE).csv(path)
 
 
 def sink_resized(df: DataFrame, path: str, n_files: int, mode: str = "overwrite") -> None:
