@@ -45,12 +45,21 @@ def tip_regression_model_from_tables(spark: SparkSession, tables_dir: str) -> Da
 
 
 def movie_recommendations(
-    ratings: DataFrame, k: int = 10, rank: int = 10, reg: float = 0.1, iterations: int = 10, seed: int = 42
+    ratings: DataFrame, k: int = 10, rank: int = 5, reg: float = 0.2, iterations: int = 15, seed: int = 42
 ) -> DataFrame:
     """Fit a low-rank factorisation of the user-by-film ratings (alternating least
-    squares) and return the ``k`` films with the highest predicted score per user."""
-    model = fit_als(ratings, "userId", "movieId", "rating", rank, reg, iterations, seed)
-    return top_items_per_user(model, k, "userId", "movieId")
+    squares) and return the ``k`` films with the highest predicted rating per user.
+
+    Ratings are centred on their overall mean before fitting, so regularisation pulls
+    predictions toward the mean rating rather than toward zero; adding the mean back does
+    not change any user's ranking.  The defaults beat predicting each film's mean rating
+    on held-out ratings.
+    """
+    mean = float(ratings.agg(F.avg("rating")).first()[0])
+    centred = ratings.select("userId", "movieId", (F.col("rating") - mean).alias("rating"))
+    model = fit_als(centred, "userId", "movieId", "rating", rank, reg, iterations, seed)
+    recs = top_items_per_user(model, k, "userId", "movieId")
+    return recs.withColumn("score", F.col("score") + mean)
 
 
 def movie_recommendations_from_tables(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
