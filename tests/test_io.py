@@ -82,7 +82,7 @@ def test_year_read_prunes_partitions(spark, scratch):
     path = os.path.join(scratch, "silver")
     assert write_silver_ratings(df, path) == 2
     one = ratings_for_year(spark, path, 2021)
-    plan = one._jdf.queryExecution().executedPlan().toString()
+    plan = one._sc._jvm.PythonSQLUtils.explainString(one._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(rating_year" in plan and "= 2021)" in plan
     assert [tuple(r) for r in one.collect()] == [(1, 2, 3.0, 1609459200, 2021)]
     assert ratings_for_year(spark, path, 1999).count() == 0

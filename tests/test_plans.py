@@ -6,8 +6,8 @@ from strata.plans import ratings, trips
 
 
 def _plan(df) -> str:
-    df.write.format("noop").mode("overwrite").save()
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, as ``explain("formatted")`` prints it."""
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
 def test_filters_and_columns_reach_the_scan(spark, tables_small):
