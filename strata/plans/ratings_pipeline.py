@@ -15,7 +15,14 @@ from strata.functions.udf import release_year_column
 from strata.operators.profiling import ReconciliationError
 from strata.plans import ratings as r
 from strata.runtime import new_folder
-from strata.sources.files import scan_csv_typed, scan_partitioned, scan_text, sink_csv_report, sink_text
+from strata.sources.files import (
+    scan_csv_typed,
+    scan_partitioned,
+    scan_text,
+    sink_csv_report,
+    sink_partitioned,
+    sink_text,
+)
 
 #: Declared schemas of the raw files; every column nullable.
 RAW_RATINGS_SCHEMA = StructType(
@@ -49,7 +56,7 @@ def write_silver_ratings(clean: DataFrame, path: str) -> int:
     counted while writing (no second pass)."""
     seen = Observation("silver_ratings")
     observed = clean.observe(seen, F.count(F.lit(1)).alias("rows"))
-    observed.repartition("rating_year").write.mode("overwrite").partitionBy("rating_year").parquet(path)
+    sink_partitioned(observed, path, ["rating_year"])
     return int(seen.get["rows"])
 
 

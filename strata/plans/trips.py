@@ -22,7 +22,7 @@ from strata.functions.numeric import (
 )
 from strata.functions.temporal import duration_minutes, duration_seconds, month_start, wallclock_date
 from strata.operators.cleaning import fill_nulls, filter_period
-from strata.operators.relational import join_lookup, rows_at_max, top_k
+from strata.operators.relational import join_lookup, join_sort_merge, rows_at_max, top_k
 from strata.operators.windows import top_n_per_group
 from strata.plans import oracle_sql as q
 from strata.plans.tables import read_table
@@ -365,6 +365,45 @@ FROM trips t LEFT JOIN zones z ON t.PULocationID = z.LocationID GROUP BY z.Borou
 """
 
 
+def borough_revenue_shuffle_join(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """:func:`borough_revenue` through a sort-merge join of the per-zone totals with the
+    lookup: the path for a lookup too large to broadcast.  Same rows as the broadcast plan."""
+    totals = zone_totals(raw)
+    z = zones.select(F.col("LocationID").alias("PULocationID"), "Borough")
+    named = join_sort_merge(totals, z, "PULocationID", "left")
+    per_borough = named.groupBy("Borough").agg(
+        F.sum("n_trips").cast("long").alias("n_trips"), F.sum("revenue_cents").alias("revenue_cents")
+    )
+    return per_borough.select("Borough", "n_trips", _revenue().alias("revenue"))
+
+
+BOROUGH_REVENUE_SHUFFLE_JOIN_SQL = BOROUGH_REVENUE_SQL
+
+
+def zone_revenue_share(raw: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each known pickup zone's trips and revenue with its percent share of its borough's
+    revenue (3 dp, exact on cents).  Borough totals come from a grouped aggregate of the
+    per-zone rows joined back, not from a window over all trips."""
+    totals = zone_totals(raw)
+    named = join_lookup(totals, zones.select("LocationID", "Borough", "Zone"), "PULocationID", "LocationID", how="inner")
+    borough = named.groupBy("Borough").agg(F.sum("revenue_cents").alias("borough_cents"))
+    shared = named.join(borough, "Borough", "inner")
+    return shared.select(
+        F.col("LocationID").alias("PULocationID"), "Borough", "Zone", "n_trips", _revenue().alias("revenue"),
+        half_away_ratio("revenue_cents * 100", "borough_cents", 3).alias("share_pct"),
+    )
+
+
+ZONE_REVENUE_SHARE_SQL = f"""
+WITH z AS (SELECT t.PULocationID, z.Borough, z.Zone, count(*) AS n_trips, {q.cents_sum('t.total_amount')} AS cents
+           FROM trips t JOIN zones z ON t.PULocationID = z.LocationID GROUP BY 1, 2, 3),
+b AS (SELECT Borough, sum(cents) AS bc FROM z GROUP BY Borough)
+SELECT z.PULocationID, z.Borough, z.Zone, z.n_trips, {q.units_to_double('z.cents')} AS revenue,
+       {q.half_away('z.cents * 100', 'b.bc', 3)} AS share_pct
+FROM z JOIN b USING (Borough)
+"""
+
+
 def trips_zone_full_outer(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Every zone and every pickup id seen in trips, with trip counts (null for zones
     without trips), keeping unmatched ids from both sides."""
@@ -752,6 +791,14 @@ def borough_revenue_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
     return borough_revenue(_raw(spark, tables_dir), read_zones(spark, tables_dir))
 
 
+def borough_revenue_shuffle_join_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return borough_revenue_shuffle_join(_raw(spark, tables_dir), read_zones(spark, tables_dir))
+
+
+def zone_revenue_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_revenue_share(_raw(spark, tables_dir), read_zones(spark, tables_dir))
+
+
 def trips_zone_full_outer_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trips_zone_full_outer(_raw(spark, tables_dir), read_zones(spark, tables_dir))
 

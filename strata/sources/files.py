@@ -97,12 +97,31 @@ def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def sink_partitioned(df: DataFrame, path: str, by: Sequence[str], mode: str = "overwrite") -> None:
+def sink_partitioned(
+    df: DataFrame,
+    path: str,
+    by: Sequence[str],
+    mode: str = "overwrite",
+    spread: int | None = None,
+    max_records_per_file: int = 5_000_000,
+) -> None:
     """Write Parquet with one folder per value of the ``by`` columns.
 
-    Rows are first clustered by the partition values so that each task writes few folders.
+    Rows are clustered by the partition values plus a hash of the whole row taken modulo
+    ``spread`` (default: the session's shuffle partition count), so one busy value (a year
+    holding a third of the rows) is written by up to ``spread`` tasks instead of one, and
+    each task still writes only a few folders.  Files are capped at
+    ``max_records_per_file`` rows.
     """
-    df.repartition(*[F.col(c) for c in by]).write.mode(mode).partitionBy(*by).parquet(path)
+    n = spread or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(n))
+    (
+        df.repartition(*[F.col(c) for c in by], salt)
+        .write.mode(mode)
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy(*by)
+        .parquet(path)
+    )
 
 
 def sink_csv_report(df: DataFrame, path: str, order: Sequence[Column] | None = None) -> None:

@@ -33,3 +33,10 @@ def test_ratings_are_reduced_per_film_before_the_tag_explosion(spark, tables_sma
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     generate = optimized.index("Generate explode")
     assert "Aggregate [movieId" in optimized[generate:]
+
+
+def test_shuffle_join_variant_keeps_the_sort_merge_join(spark, tables_small):
+    df = trips.borough_revenue_shuffle_join_from_tables(spark, tables_small)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
