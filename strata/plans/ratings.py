@@ -10,14 +10,14 @@ folder and runs one job end to end; the other functions take DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import exact_mean, scaled_long
 from strata.functions.temporal import epoch_utc_year
 from strata.functions.text import split_list
 from strata.operators.relational import vocabulary_size, word_count
-from strata.operators.windows import bucketed_next_row, bucketed_running_stats, rank_rows, top_n_per_group
+from strata.operators.windows import bucketed_next_row, bucketed_running_stats, top_n_per_group
 from strata.plans import oracle_sql as q
 from strata.plans.tables import read_table
 
@@ -287,12 +287,30 @@ WHERE rank <= 3 ORDER BY genre, rank
 
 def movie_rank_variants(ratings: DataFrame, movies: DataFrame, min_votes: int = 50) -> DataFrame:
     """Every qualifying film of every tag numbered three ways by rounded mean: row number
-    (ties broken by count descending, then movieId), rank (1, 1, 3), dense rank (1, 1, 2)."""
+    (ties broken by count descending, then movieId), rank (1, 1, 3) and dense rank (1, 1, 2).
+
+    A rounded mean takes at most 451 values, so rank and dense rank come from a small table
+    of films per (tag, mean) with running counts, and the row number only needs a window
+    per (tag, mean): no window ever holds a whole tag.
+    """
     tagged = _qualifying_with_tags(ratings, movies, min_votes)
-    ranked = rank_rows(
-        tagged, ["genre"], [F.col("mean_rating").desc()], [F.col("n_ratings").desc(), F.col("movieId").asc()]
+    per_mean = tagged.groupBy("genre", "mean_rating").agg(F.count(F.lit(1)).alias("films"))
+    by_mean = Window.partitionBy("genre").orderBy(F.col("mean_rating").desc())
+    offsets = per_mean.select(
+        "genre",
+        "mean_rating",
+        (F.coalesce(F.sum("films").over(by_mean.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) + 1)
+        .cast("int").alias("rank"),
+        F.row_number().over(by_mean).alias("dense_rank"),
+    )
+    within = Window.partitionBy("genre", "mean_rating").orderBy(F.col("n_ratings").desc(), F.col("movieId").asc())
+    numbered = tagged.withColumn("tie_pos", F.row_number().over(within))
+    joined = numbered.join(offsets, ["genre", "mean_rating"], "inner")
+    return joined.select(
+        "genre", "movieId", "mean_rating", "n_ratings",
+        (F.col("rank") + F.col("tie_pos") - 1).cast("int").alias("row_number"),
+        "rank", "dense_rank",
     )
-    return ranked.select("genre", "movieId", "mean_rating", "n_ratings", "row_number", "rank", "dense_rank")
 
 
 MOVIE_RANK_VARIANTS_SQL = (

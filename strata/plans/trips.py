@@ -650,8 +650,10 @@ def fare_anomalies(clean: DataFrame, f: float = 1.5) -> DataFrame:
 
     Quartiles are exact continuous percentiles (linear interpolation at position
     p * (n - 1)).  They are found from a histogram of distinct fare-per-km values per class
-    with running counts, so no group is ever collected into one task; the three fence rows
-    are then broadcast back to the trips.
+    with running counts, so no group of trips is ever collected into one task: the
+    histogram is aggregated partially before its shuffle, and because fare per km is
+    rounded to cents a class holds far fewer distinct values than trips.  The three fence
+    rows are then broadcast back to the trips.
     """
     hist = clean.groupBy("distance_class", "fare_per_km").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("distance_class").orderBy("fare_per_km")
