@@ -1,78 +1,85 @@
 """Apply a batch of changed rows to a table and publish the result as a new version.
 
-A versioned table is a folder holding one sub-folder per version and a small pointer file
-naming the current one.  A new version is written completely before the pointer moves, so
-readers see the old rows or the new rows, never a mix.  This gives the update-or-insert
-behaviour of a ``MERGE`` without a transaction log.
+A versioned table is a folder holding one data folder per version and a ``_versions``
+folder of small commit files.  A new version's data is written completely, into a folder
+name no other attempt uses, before its commit file is created; the commit file is created
+write-once, so two writers can never publish the same version and a crashed attempt leaves
+only an unreferenced folder.  Readers take the highest committed version, so they see the
+old rows or the new rows, never a mix.  This gives the update-or-insert behaviour of a
+``MERGE`` without a transaction log.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_POINTER = "_CURRENT"
+_COMMITS = "_versions"
 
 
 class UpsertConflict(RuntimeError):
     """Raised when one target row matches more than one change row."""
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, jpath
+    return jvm, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jvm, fs, jpath = _hadoop_fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+def _commits(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
+    """(version, commit file path) of every committed version, ascending."""
+    _, fs, jpath = _fs(spark, f"{table_root.rstrip('/')}/{_COMMITS}")
+    if not fs.exists(jpath):
+        return []
+    found = []
+    for status in fs.listStatus(jpath):
+        name = status.getPath().getName()
+        if name.endswith(".json") and name[:-5].isdigit():
+            found.append((int(name[:-5]), status.getPath().toString()))
+    return sorted(found)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    jvm, fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+def _read_commit(spark: SparkSession, path: str) -> dict:
+    jvm, fs, jpath = _fs(spark, path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
+    try:
+        return json.loads(reader.readLine())
+    finally:
+        reader.close()
 
 
 def current_version(spark: SparkSession, table_root: str) -> int | None:
     """Number of the published version, or None for a table never written."""
-    text = _read_text(spark, table_root.rstrip("/") + "/" + _POINTER)
-    return None if text is None else int(json.loads(text)["version"])
+    commits = _commits(spark, table_root)
+    return commits[-1][0] if commits else None
 
 
 def read_versioned(spark: SparkSession, table_root: str) -> DataFrame:
     """Read the published version of a versioned table."""
-    v = current_version(spark, table_root)
-    if v is None:
+    commits = _commits(spark, table_root)
+    if not commits:
         raise FileNotFoundError(f"no published version under {table_root}")
-    return spark.read.parquet(f"{table_root.rstrip('/')}/v={v}")
+    folder = _read_commit(spark, commits[-1][1])["folder"]
+    return spark.read.parquet(f"{table_root.rstrip('/')}/{folder}")
 
 
 def publish_version(spark: SparkSession, df: DataFrame, table_root: str) -> int:
-    """Write ``df`` as the next version, then move the pointer to it."""
-    v = (current_version(spark, table_root) or 0) + 1
-    df.write.mode("error").parquet(f"{table_root.rstrip('/')}/v={v}")
-    _write_text(spark, table_root.rstrip("/") + "/" + _POINTER, json.dumps({"version": v}))
+    """Write ``df`` as the next version, then commit it with a write-once commit file."""
+    root = table_root.rstrip("/")
+    v = (current_version(spark, root) or 0) + 1
+    folder = f"v={v}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("error").parquet(f"{root}/{folder}")
+    _, fs, jpath = _fs(spark, f"{root}/{_COMMITS}/{v:010d}.json")
+    out = fs.create(jpath, False)  # fails if another writer committed this version first
+    try:
+        out.write(bytearray(json.dumps({"version": v, "folder": folder}).encode("utf-8")))
+    finally:
+        out.close()
     return v
 
 
