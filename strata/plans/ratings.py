@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import exact_mean, scaled_long
-from strata.functions.temporal import epoch_utc_year
-from strata.functions.text import split_list
 from strata.operators.relational import vocabulary_size, word_count
 from strata.operators.windows import bucketed_next_row, bucketed_running_stats, top_n_per_group
 from strata.plans import oracle_sql as q
@@ -40,12 +38,15 @@ def read_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ cleaning
 
 
-def _valid_rating(c: Column | None = None) -> Column:
-    r = F.col("rating") if c is None else c
-    complete = (
-        F.col("userId").isNotNull() & F.col("movieId").isNotNull() & r.isNotNull() & F.col("timestamp").isNotNull()
-    )
-    return complete & ~F.isnan(r)
+#: A rating row is complete when its four fields are set and the rating is a number.
+COMPLETE_RATING = (
+    "userId IS NOT NULL AND movieId IS NOT NULL AND rating IS NOT NULL AND `timestamp` IS NOT NULL"
+    " AND NOT isnan(rating)"
+)
+#: A complete row is valid when its rating lies within half a star and five stars.
+VALID_RATING = f"{COMPLETE_RATING} AND rating BETWEEN 0.5 AND 5.0"
+#: UTC calendar year of the epoch-seconds timestamp (independent of the session zone).
+RATING_YEAR = "CAST(year(date_from_unix_date(CAST(floor(`timestamp` / 86400) AS INT))) AS INT)"
 
 
 def clean_ratings(raw: DataFrame) -> DataFrame:
@@ -55,11 +56,11 @@ def clean_ratings(raw: DataFrame) -> DataFrame:
     Invalid rows are removed before deduplication, so a key whose first copy is invalid
     still keeps its valid copy.  The ``min`` is aggregated partially before the shuffle.
     """
-    valid = raw.where(_valid_rating() & F.col("rating").between(0.5, 5.0))
     return (
-        valid.groupBy("userId", "movieId", "timestamp")
+        raw.where(VALID_RATING)
+        .groupBy("userId", "movieId", "timestamp")
         .agg(F.min("rating").alias("rating"))
-        .select("userId", "movieId", "rating", "timestamp", epoch_utc_year("timestamp").alias("rating_year"))
+        .selectExpr("userId", "movieId", "rating", "`timestamp`", f"{RATING_YEAR} AS rating_year")
     )
 
 
@@ -80,15 +81,13 @@ def clean_movies(raw: DataFrame) -> DataFrame:
     smallest genres with null last.  ``genres_array`` splits genres on '|' keeping every
     piece as given; null genres give a null list.
     """
-    candidates = raw.where(F.col("movieId").isNotNull() & F.col("title").isNotNull() & (F.col("title") != ""))
-    best = candidates.groupBy("movieId").agg(
-        F.min(F.struct("title", F.col("genres").isNull().alias("g_null"), "genres")).alias("b")
+    best = (
+        raw.where("movieId IS NOT NULL AND title IS NOT NULL AND title <> ''")
+        .groupBy("movieId")
+        .agg(F.expr("min(struct(title, genres IS NULL AS g_null, genres))").alias("b"))
     )
-    return best.select(
-        "movieId",
-        F.col("b.title").alias("title"),
-        F.col("b.genres").alias("genres"),
-        split_list(F.col("b.genres"), "|").alias("genres_array"),
+    return best.selectExpr(
+        "movieId", "b.title AS title", "b.genres AS genres", "split(b.genres, '\\\\|', -1) AS genres_array"
     )
 
 
@@ -109,12 +108,10 @@ clean_movies AS ({CLEAN_MOVIES_SQL})
 def ratings_cleaning_funnel(raw: DataFrame) -> DataFrame:
     """Rows entering and leaving each cleaning step, in order: key deduplication, null
     removal, rating range.  One shuffle: every key is reduced to two flags first."""
-    complete = _valid_rating()
-    in_range = complete & F.col("rating").between(0.5, 5.0)
     per_key = raw.groupBy("userId", "movieId", "timestamp").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.max(complete.cast("int")).alias("complete"),
-        F.max(in_range.cast("int")).alias("in_range"),
+        F.expr(f"max(CAST({COMPLETE_RATING} AS INT))").alias("complete"),
+        F.expr(f"max(CAST({VALID_RATING} AS INT))").alias("in_range"),
     )
     totals = per_key.agg(
         F.sum("rows").cast("long").alias("raw_rows"),

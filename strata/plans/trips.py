@@ -433,11 +433,8 @@ def top_routes(clean: DataFrame, zones: DataFrame, k: int = 10) -> DataFrame:
         [F.col("n_trips").desc(), F.col("revenue_cents").desc(), F.col("PULocationID").asc(), F.col("DOLocationID").asc()],
         k,
     )
-    z = zones.select("LocationID", "Borough", "Zone")
-    pu = z.select(F.col("LocationID").alias("PULocationID"), F.col("Borough").alias("pickup_borough"),
-                  F.col("Zone").alias("pickup_zone"))
-    do = z.select(F.col("LocationID").alias("DOLocationID"), F.col("Borough").alias("dropoff_borough"),
-                  F.col("Zone").alias("dropoff_zone"))
+    pu = zones.selectExpr("LocationID AS PULocationID", "Borough AS pickup_borough", "Zone AS pickup_zone")
+    do = zones.selectExpr("LocationID AS DOLocationID", "Borough AS dropoff_borough", "Zone AS dropoff_zone")
     named = best.join(pu, "PULocationID", "left").join(do, "DOLocationID", "left")
     return named.select(
         "PULocationID", "DOLocationID", "pickup_borough", "pickup_zone", "dropoff_borough", "dropoff_zone",
@@ -662,34 +659,31 @@ def fare_anomalies(clean: DataFrame, f: float = 1.5) -> DataFrame:
             "upto": F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)),
             "n": F.sum("c").over(Window.partitionBy("distance_class")),
         }
-    ).withColumn("from_rank", F.col("upto") - F.col("c"))
-
-    def value_at(rank: Column) -> Column:
-        # value of the row at 0-based position ``rank`` in ascending order
-        hit = (F.col("from_rank") <= rank) & (rank < F.col("upto"))
-        return F.max(F.when(hit, F.col("fare_per_km")))
-
-    pos = {p: (F.col("n") - 1) * p for p in (0.25, 0.75)}
-    marks = cum.select(
-        "distance_class", "fare_per_km", "from_rank", "upto",
-        *[F.floor(pos[p]).alias(f"lo_{int(p * 100)}") for p in pos],
-        *[F.ceil(pos[p]).alias(f"hi_{int(p * 100)}") for p in pos],
-        *[(pos[p] - F.floor(pos[p])).alias(f"fr_{int(p * 100)}") for p in pos],
     )
+    # 0-based positions p * (n - 1) of the two quartiles, their floor and ceiling, and the
+    # value found at each position (a histogram row covers positions [upto - c, upto))
+    marks = cum.selectExpr(
+        "distance_class", "fare_per_km", "upto - c AS from_rank", "upto",
+        "(n - 1) * 0.25D AS p25", "(n - 1) * 0.75D AS p75",
+    ).selectExpr(
+        "*", "floor(p25) AS lo25", "ceil(p25) AS hi25", "floor(p75) AS lo75", "ceil(p75) AS hi75",
+    )
+    at = "max(CASE WHEN from_rank <= {0} AND {0} < upto THEN fare_per_km END)"
     quart = marks.groupBy("distance_class").agg(
-        *[value_at(F.col(f"{e}_{p}")).alias(f"v{e}_{p}") for p in (25, 75) for e in ("lo", "hi")],
-        F.first("fr_25").alias("fr_25"), F.first("fr_75").alias("fr_75"),
+        *[F.expr(at.format(c)).alias(f"v{c}") for c in ("lo25", "hi25", "lo75", "hi75")],
+        F.expr("first(p25 - floor(p25))").alias("fr25"),
+        F.expr("first(p75 - floor(p75))").alias("fr75"),
     )
-    q1 = F.col("vlo_25") + F.col("fr_25") * (F.col("vhi_25") - F.col("vlo_25"))
-    q3 = F.col("vlo_75") + F.col("fr_75") * (F.col("vhi_75") - F.col("vlo_75"))
-    fences = quart.select(
-        "distance_class", (q1 - f * (q3 - q1)).alias("low_fence"), (q3 + f * (q3 - q1)).alias("high_fence")
+    fences = quart.selectExpr(
+        "distance_class", "vlo25 + fr25 * (vhi25 - vlo25) AS q1", "vlo75 + fr75 * (vhi75 - vlo75) AS q3"
+    ).selectExpr(
+        "distance_class", f"q1 - {f!r} * (q3 - q1) AS low_fence", f"q3 + {f!r} * (q3 - q1) AS high_fence"
     )
     flagged = clean.join(F.broadcast(fences), "distance_class", "inner").withColumn(
         "side",
-        F.when(F.col("fare_per_km") < F.col("low_fence"), "low").when(F.col("fare_per_km") > F.col("high_fence"), "high"),
+        F.expr("CASE WHEN fare_per_km < low_fence THEN 'low' WHEN fare_per_km > high_fence THEN 'high' END"),
     )
-    return flagged.where(F.col("side").isNotNull()).select(
+    return flagged.where("side IS NOT NULL").select(
         "distance_class", "tpep_pickup_datetime", "PULocationID", "trip_distance", "fare_amount", "fare_per_km",
         "low_fence", "high_fence", "side",
     )
