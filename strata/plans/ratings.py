@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import exact_mean, scaled_long
+from strata.functions.numeric import exact_mean, half_away_sql, scaled_long
 from strata.operators.relational import vocabulary_size, word_count
 from strata.operators.windows import bucketed_next_row, bucketed_running_stats, top_n_per_group
 from strata.plans import oracle_sql as q
@@ -374,6 +374,61 @@ FROM clean_ratings GROUP BY rating_year ORDER BY rating_year
 )
 
 
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame, min_ratings: int = 5) -> DataFrame:
+    """Per user and tag: the user's ratings of films with that tag, the share of the user's
+    ratings it is, the tag's share of all ratings, and the lift (user share / overall share),
+    for users with at least ``min_ratings`` ratings of catalogued films.  Shares are 3 dp and
+    the lift 2 dp, all exact from integer counts.
+
+    Ratings are reduced to counts per (user, film) pair before meeting the tag table, the
+    overall tag totals are a separate small aggregate joined back, and no window is used.
+    """
+    tags = _film_tags(movies)
+    known = ratings.join(movies.select("movieId"), "movieId", "left_semi")
+    per_user = known.groupBy("userId").agg(F.count(F.lit(1)).alias("user_total")).where(
+        F.col("user_total") >= min_ratings
+    )
+    per_pair = known.groupBy("userId", "movieId").agg(F.count(F.lit(1)).alias("c"))
+    per_user_tag = per_pair.join(tags, "movieId", "inner").groupBy("userId", "genre").agg(
+        F.sum("c").cast("long").alias("n_ratings")
+    )
+    # one row per tag plus one row for all ratings; a window over this tiny table hands the
+    # overall total to every tag row
+    tag_rows = per_user_tag.groupBy("genre").agg(F.sum("n_ratings").cast("long").alias("total"))
+    all_row = known.agg(F.count(F.lit(1)).alias("total")).select(F.lit(None).cast("string").alias("genre"), "total")
+    totals = tag_rows.withColumn("is_all", F.lit(False)).unionByName(all_row.withColumn("is_all", F.lit(True)))
+    per_tag = (
+        totals.withColumn("all_total", F.max(F.when(F.col("is_all"), F.col("total"))).over(Window.partitionBy()))
+        .where(~F.col("is_all"))
+        .select("genre", F.col("total").alias("tag_total"), "all_total")
+    )
+    joined = per_user_tag.join(per_user, "userId", "inner").join(per_tag, "genre", "inner")
+    return joined.select(
+        "userId", "genre", "n_ratings",
+        F.expr(half_away_sql("n_ratings", "user_total", 3)).alias("user_share"),
+        F.expr(half_away_sql("tag_total", "all_total", 3)).alias("overall_share"),
+        F.expr(half_away_sql("n_ratings * all_total", "user_total * tag_total", 2)).alias("lift"),
+    )
+
+
+USER_GENRE_AFFINITY_SQL = (
+    _CLEAN_CTES
+    + f"""
+, known AS (SELECT r.* FROM clean_ratings r WHERE r.movieId IN (SELECT movieId FROM clean_movies)),
+tags AS (SELECT DISTINCT movieId, unnest(genres_array) AS genre FROM clean_movies),
+ut AS (SELECT k.userId, t.genre, count(*) AS n_ratings FROM known k JOIN tags t USING (movieId)
+       WHERE t.genre <> '{NO_TAG}' GROUP BY 1, 2),
+u AS (SELECT userId, count(*) AS user_total FROM known GROUP BY 1 HAVING count(*) >= 5),
+g AS (SELECT genre, sum(n_ratings) AS tag_total FROM ut GROUP BY 1),
+a AS (SELECT count(*) AS all_total FROM known)
+SELECT ut.userId, ut.genre, ut.n_ratings, {q.half_away('ut.n_ratings', 'u.user_total', 3)} AS user_share,
+       {q.half_away('g.tag_total', 'a.all_total', 3)} AS overall_share,
+       {q.half_away('ut.n_ratings * a.all_total', 'u.user_total * g.tag_total', 2)} AS lift
+FROM ut JOIN u USING (userId) JOIN g USING (genre), a
+"""
+)
+
+
 # ------------------------------------------------------------------ per-row windows
 
 
@@ -490,6 +545,10 @@ def movie_rank_variants_from_tables(spark: SparkSession, tables_dir: str, min_vo
     return movie_rank_variants(*_both(spark, tables_dir), min_votes=min_votes)
 
 
+def user_genre_affinity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_genre_affinity(*_both(spark, tables_dir))
+
+
 def user_activity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_activity(clean_ratings_from_tables(spark, tables_dir))
 
