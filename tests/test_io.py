@@ -121,3 +121,18 @@ def test_upsert_conflict_leaves_table_unchanged(spark, scratch):
         upsert(spark, root, changes, sales.SALE_KEY)
     assert current_version(spark, root) == 1
     assert [r.valeur_fonciere for r in read_versioned(spark, root).collect()] == [1.0]
+
+
+def test_orc_keeps_wall_clock_values_in_any_session_zone(spark, scratch):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 10, 2, 30),), (None,)], "ts timestamp_ntz")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        files.sink_orc(df, os.path.join(scratch, "o"))
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        back = files.scan_orc(spark, os.path.join(scratch, "o"))
+        assert back.schema == df.schema
+        assert sorted(back.collect(), key=lambda r: r.ts is None) == sorted(df.collect(), key=lambda r: r.ts is None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
