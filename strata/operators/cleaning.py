@@ -91,3 +91,32 @@ def filter_period(df: DataFrame, ts: str, start: str, end: str) -> DataFrame:
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Convert columns to the given SQL types; a value that does not convert becomes null."""
     return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
+
+
+def cleaning_funnel(df: DataFrame, steps: Sequence[tuple[str, Column | str]]) -> DataFrame:
+    """Rows entering, leaving and removed at each of an ordered list of row filters, from
+    one aggregation pass (no filter is run separately).
+
+    ``steps`` holds (name, predicate) pairs applied in order; a row leaves at the first
+    predicate that is false or null.  Returns one row per step: step (1-based), step_name,
+    rows_in, rows_out, removed.
+    """
+    passed = F.lit(True)
+    measures = [F.count(F.lit(1)).alias("s0")]
+    for i, (_, pred) in enumerate(steps, start=1):
+        cond = F.expr(pred) if isinstance(pred, str) else pred
+        passed = passed & F.coalesce(cond, F.lit(False))
+        measures.append(F.count(F.when(passed, 1)).alias(f"s{i}"))
+    totals = df.agg(*measures)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(i).alias("step"),
+                F.lit(name).alias("step_name"),
+                F.col(f"s{i - 1}").alias("rows_in"),
+                F.col(f"s{i}").alias("rows_out"),
+            )
+            for i, (name, _) in enumerate(steps, start=1)
+        ]
+    )
+    return totals.select(F.inline(rows)).withColumn("removed", F.col("rows_in") - F.col("rows_out"))

@@ -101,3 +101,12 @@ def test_age_band(spark):
     df = spark.createDataFrame([(None,), (-1,), (0,), (17,), (18,), (64,), (65,)], "a long")
     got = [r.b for r in df.select(age_band("a").alias("b")).collect()]
     assert got == ["unknown", "unknown", "0-17", "0-17", "18-24", "55-64", "65+"]
+
+
+def test_cleaning_funnel_counts_first_failing_step(spark):
+    from strata.operators.cleaning import cleaning_funnel
+
+    df = spark.createDataFrame([(1.0, 5.0), (None, 5.0), (-1.0, 5.0), (2.0, None), (3.0, 0.0)], "fare double, km double")
+    got = [tuple(r) for r in cleaning_funnel(df, [("has_fare", "fare IS NOT NULL"), ("fare_ok", F.col("fare") >= 0),
+                                                 ("km_ok", "km > 0")]).collect()]
+    assert got == [(1, "has_fare", 5, 4, 1), (2, "fare_ok", 4, 3, 1), (3, "km_ok", 3, 1, 2)]
