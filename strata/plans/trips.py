@@ -10,17 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.buckets import bucketize
 from strata.functions.numeric import (
+    KM_PER_MILE,
     exact_mean,
     half_away_ratio,
-    miles_to_km,
+    half_away_sql,
     round_half_away,
-    safe_ratio,
+    round_half_away_sql,
     scaled_long,
     scaled_to_double,
 )
-from strata.functions.temporal import duration_minutes, duration_seconds, month_start, wallclock_date
+from strata.functions.temporal import duration_seconds, month_start, wallclock_date
 from strata.operators.cleaning import fill_nulls, filter_period
 from strata.operators.relational import join_lookup, join_sort_merge, rows_at_max, top_k
 from strata.operators.windows import top_n_per_group
@@ -70,16 +70,26 @@ def _revenue(total: str = "revenue_cents") -> Column:
 # ------------------------------------------------------------------ row-level steps
 
 
+_KM = f"(trip_distance * {KM_PER_MILE!r})"
+_SECONDS = "(unix_timestamp(tpep_dropoff_datetime) - unix_timestamp(tpep_pickup_datetime))"
+
+
 def enrich_trips(raw: DataFrame) -> DataFrame:
-    """Add duration in minutes (1 dp, exact from whole seconds), distance in km, fare per
-    km (2 dp, null unless the distance is positive) and the distance class."""
-    km = miles_to_km("trip_distance")
+    """Add duration in minutes (1 dp, exact from whole wall-clock seconds), distance in km,
+    fare per km (2 dp, null unless the distance is positive) and the distance class
+    (short below 2 km, medium below 8 km, long otherwise, including a null distance)."""
+    short, medium = CLASS_BOUNDS_KM
     return raw.withColumns(
         {
-            "duration_min": duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime", 1),
-            "distance_km": km,
-            "fare_per_km": safe_ratio(F.col("fare_amount"), km, 2),
-            "distance_class": bucketize(km, CLASS_BOUNDS_KM, CLASS_LABELS),
+            "duration_min": F.expr(half_away_sql(_SECONDS, "60", 1, wide=False)),
+            "distance_km": F.expr(_KM),
+            "fare_per_km": F.expr(
+                f"CASE WHEN {_KM} > 0 THEN {round_half_away_sql(f'try_divide(fare_amount, {_KM})', 2)} END"
+            ),
+            "distance_class": F.expr(
+                f"CASE WHEN {_KM} < {short!r} THEN '{CLASS_LABELS[0]}' WHEN {_KM} < {medium!r} THEN '{CLASS_LABELS[1]}'"
+                f" ELSE '{CLASS_LABELS[2]}' END"
+            ),
         }
     )
 
@@ -87,10 +97,7 @@ def enrich_trips(raw: DataFrame) -> DataFrame:
 def clean_trips(enriched: DataFrame, max_minutes: float = 180.0) -> DataFrame:
     """Keep 0 < rounded duration < ``max_minutes``, positive distance and non-negative fare."""
     return enriched.where(
-        (F.col("duration_min") > 0)
-        & (F.col("duration_min") < max_minutes)
-        & (F.col("distance_km") > 0)
-        & (F.col("fare_amount") >= 0)
+        f"duration_min > 0 AND duration_min < {max_minutes!r} AND distance_km > 0 AND fare_amount >= 0"
     )
 
 
