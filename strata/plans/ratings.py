@@ -18,6 +18,7 @@ from strata.operators.relational import vocabulary_size, word_count
 from strata.operators.windows import bucketed_next_row, bucketed_running_stats, top_n_per_group
 from strata.plans import oracle_sql as q
 from strata.plans.tables import read_table
+from strata.runtime import shared_root
 
 #: The tag a film carries when it has none.
 NO_TAG = "(no genres listed)"
@@ -561,12 +562,20 @@ def ratings_cleaning_funnel_from_tables(spark: SparkSession, tables_dir: str) ->
     return ratings_cleaning_funnel(read_ratings(spark, tables_dir))
 
 
+def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ratings written once to the session's checkpoint folder.  The bucketed window
+    jobs read their input twice (rows and per-bucket totals); without this cut Spark would
+    scan and de-duplicate the raw ratings once per branch."""
+    shared_root(spark)
+    return clean_ratings_from_tables(spark, tables_dir).checkpoint(eager=True)
+
+
 def user_next_rating_gap_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return user_next_rating_gap(clean_ratings_from_tables(spark, tables_dir))
+    return user_next_rating_gap(_clean_once(spark, tables_dir))
 
 
 def movie_running_rating_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movie_running_rating_count(clean_ratings_from_tables(spark, tables_dir))
+    return movie_running_rating_count(_clean_once(spark, tables_dir))
 
 
 def title_word_count_from_tables(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
