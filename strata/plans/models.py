@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.ml import fit_als, fit_least_squares, held_out_flag, predict, regression_metrics, top_items_per_user
-from strata.plans.ratings import clean_ratings_from_tables
+from strata.plans.ratings import clean_ratings_once
 from strata.plans.trips import read_trips, tip_training_rows
 
 #: Model inputs of the tip regression; payment type is used as a plain number.
@@ -63,4 +63,4 @@ def movie_recommendations(
 
 
 def movie_recommendations_from_tables(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    return movie_recommendations(clean_ratings_from_tables(spark, tables_dir), k)
+    return movie_recommendations(clean_ratings_once(spark, tables_dir), k)

@@ -345,22 +345,18 @@ FROM clean_ratings GROUP BY userId ORDER BY n_ratings DESC, userId
 def ratings_by_year(ratings: DataFrame) -> DataFrame:
     """Per UTC year: ratings, rounded mean, distinct users and distinct films, ascending.
 
-    The two distinct counts come from two pre-aggregated branches, one row per
-    (year, user) and one per (year, film), joined on the year.
+    One aggregation over the clean ratings: Spark expands each row once per distinct count
+    and removes repeated (year, user) and (year, film) pairs before the shuffle, so the
+    input is read and de-duplicated once.
     """
-    per_user = ratings.groupBy("rating_year", "userId").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(scaled_long("rating", RATING_DIGITS)).alias("units")
+    per_year = ratings.groupBy("rating_year").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.sum(scaled_long("rating", RATING_DIGITS)).alias("rating_units"),
+        F.count_distinct("userId").alias("n_users"),
+        F.count_distinct("movieId").alias("n_movies"),
     )
-    by_user = per_user.groupBy("rating_year").agg(
-        F.sum("n").cast("long").alias("n_ratings"), F.sum("units").alias("rating_units"), F.count(F.lit(1)).alias("n_users")
-    )
-    by_movie = (
-        ratings.select("rating_year", "movieId").distinct().groupBy("rating_year").agg(F.count(F.lit(1)).alias("n_movies"))
-    )
-    return (
-        by_user.join(by_movie, on="rating_year", how="inner")
-        .select("rating_year", "n_ratings", _mean().alias("mean_rating"), "n_users", "n_movies")
-        .orderBy("rating_year")
+    return per_year.select("rating_year", "n_ratings", _mean().alias("mean_rating"), "n_users", "n_movies").orderBy(
+        "rating_year"
     )
 
 
@@ -526,6 +522,14 @@ def clean_movies_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_movies(read_movies(spark, tables_dir))
 
 
+def clean_ratings_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ratings written once to the session's checkpoint folder, for jobs that read
+    their input more than once (rows and per-bucket totals, several aggregates, a model
+    fit): without this cut Spark would scan and de-duplicate the raw ratings per branch."""
+    shared_root(spark)
+    return clean_ratings_from_tables(spark, tables_dir).checkpoint(eager=True)
+
+
 def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return clean_ratings_from_tables(spark, tables_dir), clean_movies_from_tables(spark, tables_dir)
 
@@ -547,7 +551,7 @@ def movie_rank_variants_from_tables(spark: SparkSession, tables_dir: str, min_vo
 
 
 def user_genre_affinity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return user_genre_affinity(*_both(spark, tables_dir))
+    return user_genre_affinity(clean_ratings_once(spark, tables_dir), clean_movies_from_tables(spark, tables_dir))
 
 
 def user_activity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -562,20 +566,12 @@ def ratings_cleaning_funnel_from_tables(spark: SparkSession, tables_dir: str) ->
     return ratings_cleaning_funnel(read_ratings(spark, tables_dir))
 
 
-def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean ratings written once to the session's checkpoint folder.  The bucketed window
-    jobs read their input twice (rows and per-bucket totals); without this cut Spark would
-    scan and de-duplicate the raw ratings once per branch."""
-    shared_root(spark)
-    return clean_ratings_from_tables(spark, tables_dir).checkpoint(eager=True)
-
-
 def user_next_rating_gap_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return user_next_rating_gap(_clean_once(spark, tables_dir))
+    return user_next_rating_gap(clean_ratings_once(spark, tables_dir))
 
 
 def movie_running_rating_count_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return movie_running_rating_count(_clean_once(spark, tables_dir))
+    return movie_running_rating_count(clean_ratings_once(spark, tables_dir))
 
 
 def title_word_count_from_tables(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
