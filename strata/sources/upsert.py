@@ -1,22 +1,22 @@
 """Apply a batch of changed rows to a table and publish the result as a new version.
 
 A versioned table is a folder holding one data folder per version and a ``_versions``
-folder of small commit files.  A new version's data is written completely, into a folder
-name no other attempt uses, before its commit file is created; the commit file is created
-write-once, so two writers can never publish the same version and a crashed attempt leaves
-only an unreferenced folder.  Readers take the highest committed version, so they see the
+folder of small commit records.  A new version's data is written completely, into a folder
+name no other attempt uses, before its commit record is written; a commit record is written
+in ``error`` mode, so a version is committed at most once, and a crashed attempt leaves only
+an unreferenced folder.  Readers take the highest committed version, so they see the
 old rows or the new rows, never a mix.  This gives the update-or-insert behaviour of a
 ``MERGE`` without a transaction log.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 _COMMITS = "_versions"
 
@@ -25,61 +25,47 @@ class UpsertConflict(RuntimeError):
     """Raised when one target row matches more than one change row."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+def _commit_root(table_root: str) -> str:
+    return f"{table_root.rstrip('/')}/{_COMMITS}"
 
 
-def _commits(spark: SparkSession, table_root: str) -> list[tuple[int, str]]:
-    """(version, commit file path) of every committed version, ascending."""
-    _, fs, jpath = _fs(spark, f"{table_root.rstrip('/')}/{_COMMITS}")
-    if not fs.exists(jpath):
-        return []
-    found = []
-    for status in fs.listStatus(jpath):
-        name = status.getPath().getName()
-        if name.endswith(".json") and name[:-5].isdigit():
-            found.append((int(name[:-5]), status.getPath().toString()))
-    return sorted(found)
-
-
-def _read_commit(spark: SparkSession, path: str) -> dict:
-    jvm, fs, jpath = _fs(spark, path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(jpath), "UTF-8"))
+def _latest_commit(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
+    """(version, data folder) of the highest committed version, or None."""
     try:
-        return json.loads(reader.readLine())
-    finally:
-        reader.close()
+        commits = (
+            spark.read.schema("version long, folder string")
+            .option("recursiveFileLookup", True)
+            .json(_commit_root(table_root))
+        )
+    except AnalysisException:
+        return None
+    latest = commits.orderBy(F.col("version").desc()).limit(1).collect()
+    return (int(latest[0].version), latest[0].folder) if latest else None
 
 
 def current_version(spark: SparkSession, table_root: str) -> int | None:
     """Number of the published version, or None for a table never written."""
-    commits = _commits(spark, table_root)
-    return commits[-1][0] if commits else None
+    latest = _latest_commit(spark, table_root)
+    return None if latest is None else latest[0]
 
 
 def read_versioned(spark: SparkSession, table_root: str) -> DataFrame:
     """Read the published version of a versioned table."""
-    commits = _commits(spark, table_root)
-    if not commits:
+    latest = _latest_commit(spark, table_root)
+    if latest is None:
         raise FileNotFoundError(f"no published version under {table_root}")
-    folder = _read_commit(spark, commits[-1][1])["folder"]
-    return spark.read.parquet(f"{table_root.rstrip('/')}/{folder}")
+    return spark.read.parquet(f"{table_root.rstrip('/')}/{latest[1]}")
 
 
 def publish_version(spark: SparkSession, df: DataFrame, table_root: str) -> int:
-    """Write ``df`` as the next version, then commit it with a write-once commit file."""
+    """Write ``df`` as the next version, then commit it: a one-row commit folder written in
+    ``error`` mode, so a version is committed at most once and only after its data."""
     root = table_root.rstrip("/")
     v = (current_version(spark, root) or 0) + 1
     folder = f"v={v}-{uuid.uuid4().hex[:12]}"
     df.write.mode("error").parquet(f"{root}/{folder}")
-    _, fs, jpath = _fs(spark, f"{root}/{_COMMITS}/{v:010d}.json")
-    out = fs.create(jpath, False)  # fails if another writer committed this version first
-    try:
-        out.write(bytearray(json.dumps({"version": v, "folder": folder}).encode("utf-8")))
-    finally:
-        out.close()
+    commit = spark.createDataFrame([(v, folder)], "version long, folder string")
+    commit.coalesce(1).write.mode("error").json(f"{_commit_root(root)}/{v:010d}")
     return v
 
 
