@@ -110,3 +110,34 @@ def test_cleaning_funnel_counts_first_failing_step(spark):
     got = [tuple(r) for r in cleaning_funnel(df, [("has_fare", "fare IS NOT NULL"), ("fare_ok", F.col("fare") >= 0),
                                                  ("km_ok", "km > 0")]).collect()]
     assert got == [(1, "has_fare", 5, 4, 1), (2, "fare_ok", 4, 3, 1), (3, "km_ok", 3, 1, 2)]
+
+
+def test_half_away_ratio_matches_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+    from fractions import Fraction
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(
+        st.tuples(st.integers(-(10**15), 10**15), st.integers(-(10**6), 10**6).filter(lambda d: d != 0)),
+        min_size=1, max_size=300,
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(pairs)
+    def check(rows):
+        df = spark.createDataFrame(rows, "n long, d long")
+        got = [r.q for r in df.select(half_away_ratio("n", "d", 2).alias("q")).collect()]
+        for (n, d), q in zip(rows, got):
+            scaled = Fraction(n, d) * 100
+            magnitude = (abs(scaled.numerator) * 2 + scaled.denominator) // (2 * scaled.denominator)
+            expected = (magnitude if scaled >= 0 else -magnitude) / 100
+            assert q == expected, (n, d, q, expected)
+            exact = Fraction(n, d)
+            as_decimal = (Decimal(exact.numerator) / Decimal(exact.denominator)).quantize(
+                Decimal("0.01"), rounding=ROUND_HALF_UP
+            )
+            assert q == float(as_decimal), (n, d, q, as_decimal)
+
+    check()
