@@ -141,3 +141,20 @@ def test_half_away_ratio_matches_decimal_arithmetic(spark):
             assert q == float(as_decimal), (n, d, q, as_decimal)
 
     check()
+
+
+def test_apply_udf_runs_a_user_function_batch_wise(spark):
+    import pandas as pd
+    from pyspark.sql.types import StringType
+
+    from strata.functions.udf import apply_udf, split_release_year
+
+    def initials(first: pd.Series, last: pd.Series) -> pd.Series:
+        return first.str[0] + last.str[0]
+
+    df = spark.createDataFrame([("Ada", "Lovelace"), ("Alan", "Turing")], "first string, last string")
+    out = apply_udf(df, initials, ["first", "last"], StringType(), "initials")
+    assert [r.initials for r in out.collect()] == ["AL", "AT"]
+    assert split_release_year("War (1914) (2001) ") == (2001, "War (1914)")
+    assert split_release_year("  No year  ") == (None, "No year")
+    assert split_release_year(None) == (None, None)
