@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from strata.functions import (
@@ -144,7 +145,6 @@ def test_half_away_ratio_matches_decimal_arithmetic(spark):
 
 
 def test_apply_udf_runs_a_user_function_batch_wise(spark):
-    import pandas as pd
     from pyspark.sql.types import StringType
 
     from strata.functions.udf import apply_udf, split_release_year
