@@ -136,3 +136,18 @@ def test_orc_keeps_wall_clock_values_in_any_session_zone(spark, scratch):
         assert sorted(back.collect(), key=lambda r: r.ts is None) == sorted(df.collect(), key=lambda r: r.ts is None)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_partitioned_sink_spreads_a_hot_value_over_several_files(spark, scratch):
+    # adaptive execution would merge these tiny partitions into one; switch that off to see
+    # how the rows of the single hot value are spread
+    df = spark.range(4000).select(F.lit(2020).alias("year"), F.col("id"), (F.col("id") % 97).alias("v"))
+    out = os.path.join(scratch, "hot")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files.sink_partitioned(df, out, ["year"], spread=4)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    written = glob.glob(os.path.join(out, "year=2020", "part-*.parquet"))
+    assert len(written) >= 2
+    assert spark.read.parquet(out).count() == 4000
