@@ -11,7 +11,7 @@ from strata.runtime import new_folder
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the session's shared folder and read it back, which cuts its lineage."""
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -73,12 +73,12 @@ def rolling_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[
     return first, total[first]
 
 
-def with_blocks(docs: DataFrame, text: str = "text", key: str = "doc_id", target_bytes: int = 16 << 20) -> tuple[DataFrame, int]:
+def with_blocks(docs: DataFrame, text: str = "text", key: str = "doc_id", target_bytes: int = 16 << 20, per_task: int = 2) -> tuple[DataFrame, int]:
     """Add ``block``: a number that deals documents by key into groups of about ``target_bytes`` of text.
 
     The number of blocks grows with the text, so a block always fits in one task.
     """
     size = docs.select(F.sum(F.octet_length(text) + F.lit(32))).first()[0] or 0
-    at_least = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    at_least = per_task * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(at_least, math.ceil(size / target_bytes))
     return docs.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")), blocks
