@@ -52,7 +52,13 @@ def reconcile_counts(before: DataFrame, after: DataFrame, by: Sequence[str]) ->
     :class:`ReconciliationError` listing some differing groups if any count differs."""
     left = before.groupBy(*by).agg(F.count(F.lit(1)).alias("rows_before"))
     right = after.groupBy(*by).agg(F.count(F.lit(1)).alias("rows_after"))
-    both = left.join(right, on=list(by), how="full").fillna(0, subset=["rows_before", "rows_after"])
+    right = right.select(*[F.col(c).alias(f"{c}__after") for c in by], "rows_after")
+    same = [F.col(c).eqNullSafe(F.col(f"{c}__after")) for c in by]  # a null group is a group too
+    both = left.join(right, on=same, how="full").select(
+        *[F.coalesce(c, f"{c}__after").alias(c) for c in by],
+        F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+        F.coalesce("rows_after", F.lit(0)).alias("rows_after"),
+    )
     bad = both.where(F.col("rows_before") != F.col("rows_after")).limit(10).collect()
     if bad:
         raise ReconciliationError(f"row counts differ after the write: {[r.asDict() for r in bad]}")

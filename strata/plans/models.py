@@ -44,6 +44,15 @@ def tip_regression_model_from_tables(spark: SparkSession, tables_dir: str) -> Da
     return summary
 
 
+def tip_heldout_predictions_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inputs, actual tip and predicted tip of every trip held out from the regression."""
+    _, held_out = tip_regression(tip_training_rows(read_trips(spark, tables_dir)))
+    return held_out.select(
+        "trip_distance", "fare_amount", F.col("passenger_count").cast("long"), F.col("payment_type").cast("long"),
+        F.col("actual").alias("actual_tip"), F.col("predicted").alias("predicted_tip"),
+    )
+
+
 def movie_recommendations(
     ratings: DataFrame, k: int = 10, rank: int = 5, reg: float = 0.2, iterations: int = 15, seed: int = 42
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from strata.operators.relational import vocabulary_size, word_count
 from strata.operators.windows import bucketed_next_row, bucketed_running_stats, top_n_per_group
 from strata.plans import oracle_sql as q
 from strata.plans.tables import read_table
-from strata.runtime import shared_root
+from strata.runtime import new_folder
 
 #: The tag a film carries when it has none.
 NO_TAG = "(no genres listed)"
@@ -523,11 +523,12 @@ def clean_movies_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_ratings_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean ratings written once to the session's checkpoint folder, for jobs that read
+    """Clean ratings written once as Parquet to the session's shared folder, for jobs that read
     their input more than once (rows and per-bucket totals, several aggregates, a model
     fit): without this cut Spark would scan and de-duplicate the raw ratings per branch."""
-    shared_root(spark)
-    return clean_ratings_from_tables(spark, tables_dir).checkpoint(eager=True)
+    path = new_folder(spark, "clean-ratings")
+    clean_ratings_from_tables(spark, tables_dir).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _both(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -32,20 +32,21 @@ def ingest_trip_months(
         }
     )
     sink_partitioned(kept, out_dir, PARTITION_COLUMNS)
-    back = spark.read.parquet(out_dir)
+    return _silver(spark.read.parquet(out_dir))
+
+
+def _silver(back: DataFrame) -> DataFrame:
     return back.select(*TRIP_COLUMNS, *ENRICHED_COLUMNS, *[F.col(c).cast("int").alias(c) for c in PARTITION_COLUMNS])
 
 
 def read_trip_month(spark: SparkSession, silver_dir: str, year: int, month: int) -> DataFrame:
     """One month of the silver trips; only that month's folder is listed and read."""
-    return scan_partitioned(spark, silver_dir, (F.col("pickup_year") == year) & (F.col("pickup_month") == month))
+    return _silver(scan_partitioned(spark, silver_dir, (F.col("pickup_year") == year) & (F.col("pickup_month") == month)))
 
 
 TRIP_MONTHS_SQL = f"""
 WITH trips AS (
-  SELECT DISTINCT * REPLACE (CASE WHEN tpep_pickup_datetime < TIMESTAMP '2024-02-01' THEN NULL ELSE Airport_fee END
-                             AS Airport_fee)
-  FROM trips WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-04-01')
+  SELECT DISTINCT * FROM trips WHERE tpep_pickup_datetime >= TIMESTAMP '2024-01-01' AND tpep_pickup_datetime < TIMESTAMP '2024-04-01')
 SELECT *, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month
 FROM ({CLEAN_TRIPS_SQL})
 """

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import round_half_away, scaled_long, scaled_to_double
+from strata.functions.numeric import exact_mean, scaled_long, scaled_to_double
 from strata.plans import oracle_sql as q
 from strata.plans.trips import read_trips, read_zones
 
@@ -97,7 +97,7 @@ def views_then_frames(spark: SparkSession, trips: DataFrame, zones: DataFrame) -
     if missing:
         raise RuntimeError(f"views not registered: {sorted(missing)}")
     named = spark.sql(ZONE_REVENUE_NAMED_QUERY)
-    return named.withColumn("revenue_per_trip", round_half_away("revenue / n_trips", 2)).orderBy(
+    return named.withColumn("revenue_per_trip", exact_mean("CAST(round(revenue * 100) AS BIGINT)", "n_trips", 2, 2)).orderBy(
         F.col("revenue").desc(), F.col("PULocationID").asc()
     )
 
@@ -123,5 +123,5 @@ FROM trips WHERE payment_type = 1 GROUP BY 1 ORDER BY 1
 """
 SQL_VIEWS_THEN_FRAMES_SQL = f"""
 WITH n AS ({SQL_ZONE_REVENUE_NAMED_SQL})
-SELECT *, {q.round_double('revenue / n_trips', 2)} AS revenue_per_trip FROM n ORDER BY revenue DESC, PULocationID
+SELECT *, {q.exact_mean('round(revenue * 100)', 'n_trips', 2, 2)} AS revenue_per_trip FROM n ORDER BY revenue DESC, PULocationID
 """

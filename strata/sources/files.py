@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,23 @@ def scan_csv_by_header(
 ) -> DataFrame:
     """Read headed CSV (plain or compressed, any column order, extra columns allowed) and
     take the declared columns **by header name**, converting each to its declared type.
-    A value that does not convert becomes null; a declared column missing from the file
-    is null throughout."""
-    raw = spark.read.options(header=True, sep=sep, encoding=encoding, inferSchema=False, **CSV_QUOTING).csv(path)
+    A value that does not convert becomes null; a declared column missing from a file
+    is null throughout.  Files whose headers differ are read apart, so each value is bound
+    by its own file's header; this takes one look at the first line of every file."""
+    reader = spark.read.options(header=True, sep=sep, encoding=encoding, inferSchema=False, **CSV_QUOTING)
+    whole = reader.csv(path)
+    files = whole.inputFiles()
+    if len(files) > 1:
+        same_header: dict[tuple[str, ...], list[str]] = {}
+        for file in files:
+            same_header.setdefault(tuple(reader.csv(file).columns), []).append(file)
+        if len(same_header) > 1:
+            parts = [_declared_columns(reader.csv(some), schema) for some in same_header.values()]
+            return reduce(DataFrame.unionByName, parts)
+    return _declared_columns(whole, schema)
+
+
+def _declared_columns(raw: DataFrame, schema: StructType) -> DataFrame:
     present = set(raw.columns)
     cols: list[Column] = []
     for field in schema.fields:
@@ -102,21 +117,17 @@ def sink_partitioned(
     path: str,
     by: Sequence[str],
     mode: str = "overwrite",
-    spread: int | None = None,
     max_records_per_file: int = 5_000_000,
 ) -> None:
     """Write Parquet with one folder per value of the ``by`` columns.
 
-    Rows are clustered by the partition values plus a hash of the whole row taken modulo
-    ``spread`` (default: the session's shuffle partition count), so one busy value (a year
-    holding a third of the rows) is written by up to ``spread`` tasks instead of one, and
-    each task still writes only a few folders.  Files are capped at
+    Rows are rebalanced by the partition values: adaptive execution splits a busy value (a
+    year holding a third of the rows) over several tasks and puts small ones together, so
+    each value gets as many files as its size asks for.  Files are capped at
     ``max_records_per_file`` rows.
     """
-    n = spread or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(n))
     (
-        df.repartition(*[F.col(c) for c in by], salt)
+        df.hint("rebalance", *[F.col(c) for c in by])
         .write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(*by)
@@ -135,8 +146,19 @@ def sink_csv_report(df: DataFrame, path: str, order: Sequence[Column] | None = N
 
 def sink_resized(df: DataFrame, path: str, n_files: int, mode: str = "overwrite") -> None:
     """Rewrite a table as exactly ``n_files`` Parquet files (none empty when there are at
-    least ``n_files`` rows); the rows are unchanged."""
-    df.repartition(n_files).write.mode(mode).parquet(path)
+    least ``n_files`` rows); the rows are unchanged.
+
+    Rows are numbered across partitions and dealt in turn, which takes a count per partition
+    first; a plain ``repartition`` starts anywhere in each partition and can leave gaps."""
+    numbered = df.withColumn("__part", F.spark_partition_id()).withColumn("__row", F.monotonically_increasing_id())
+    counts = numbered.groupBy("__part").count().collect()  # one row per partition
+    before, total = {}, 0
+    for part, n in sorted(map(tuple, counts)):
+        before[part], total = total, total + n
+    offsets = F.create_map(*[F.lit(x) for pair in before.items() for x in pair]) if before else None
+    first = F.coalesce(F.element_at(offsets, F.col("__part")), F.lit(0)) if before else F.lit(0)
+    turn = (first + F.col("__row").bitwiseAND((1 << 33) - 1)) % n_files
+    numbered.repartitionById(n_files, turn.cast("int")).drop("__part", "__row").write.mode(mode).parquet(path)
 
 
 def sink_text(df: DataFrame, path: str, column: str = "value", mode: str = "overwrite") -> None:

@@ -25,6 +25,10 @@ class UpsertConflict(RuntimeError):
     """Raised when one target row matches more than one change row."""
 
 
+class WriteConflict(RuntimeError):
+    """Raised when the table has moved on since the version that a writer started from."""
+
+
 def _commit_root(table_root: str) -> str:
     return f"{table_root.rstrip('/')}/{_COMMITS}"
 
@@ -57,13 +61,19 @@ def read_versioned(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(f"{table_root.rstrip('/')}/{latest[1]}")
 
 
-def publish_version(spark: SparkSession, df: DataFrame, table_root: str) -> int:
-    """Write ``df`` as the next version, then commit it: a one-row commit folder written in
-    ``error`` mode, so a version is committed at most once and only after its data."""
+def publish_version(spark: SparkSession, df: DataFrame, table_root: str, base: int | None = None) -> int:
+    """Write ``df`` as the version after ``base`` (default: the current one), then commit it.
+
+    Raises :class:`WriteConflict` if another version was committed since ``base``, so a
+    change made from an old version never replaces a newer one.  The check and the commit
+    are two steps; writers that commit within the same moment still need a lock outside."""
     root = table_root.rstrip("/")
-    v = (current_version(spark, root) or 0) + 1
+    base = (current_version(spark, root) or 0) if base is None else base
+    v = base + 1
     folder = f"v={v}-{uuid.uuid4().hex[:12]}"
     df.write.mode("error").parquet(f"{root}/{folder}")
+    if (current_version(spark, root) or 0) != base:
+        raise WriteConflict(f"version {v} was committed by another writer")
     commit = spark.createDataFrame([(v, folder)], "version long, folder string")
     commit.coalesce(1).write.mode("error").json(f"{_commit_root(root)}/{v:010d}")
     return v
@@ -82,20 +92,24 @@ def merge_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) ->
     changes = changes.select(*cols)
     keyed = changes.where(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in keys))) if keys else changes
     repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1")
-    clash = repeated.join(target.select(*keys), on=keys, how="left_semi").limit(1).collect()
+    some = repeated.limit(1).collect()  # the target is read for this check only if a key repeats
+    clash = some and repeated.join(target.select(*keys), on=keys, how="left_semi").limit(1).collect()
     if clash:
         raise UpsertConflict(f"a target row matches several change rows, for example key {clash[0].asDict()}")
-    kept = target.join(keyed, on=keys, how="left_anti").select(*cols)
-    updated = target.select(*keys).join(keyed, on=keys, how="inner").select(*cols)
+    new = keyed.select(*keys, F.struct(*cols).alias("__new"))
+    merged = target.join(new, on=keys, how="left").select(
+        *[F.when(F.col("__new").isNotNull(), F.col(f"__new.{c}")).otherwise(F.col(c)).alias(c) for c in cols]
+    )
     inserted = changes.join(target.select(*keys), on=keys, how="left_anti").select(*cols)
-    return kept.unionByName(updated).unionByName(inserted)
+    return merged.unionByName(inserted)
 
 
 def upsert(spark: SparkSession, table_root: str, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge ``changes`` into the published version of a versioned table and publish the
     result as a new version.  On a key conflict nothing is written.  Returns the new
     version as read back."""
+    base = current_version(spark, table_root)
     target = read_versioned(spark, table_root)
     merged = merge_changes(target, changes, keys)
-    publish_version(spark, merged, table_root)
+    publish_version(spark, merged, table_root, base)
     return read_versioned(spark, table_root)

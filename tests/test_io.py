@@ -8,13 +8,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from strata.operators.profiling import ReconciliationError, reconcile_counts
 from strata.plans import sales
 from strata.plans.ratings_pipeline import ratings_for_year, write_silver_ratings
 from strata.plans.tables import PROPERTY_SALES
 from strata.sources import files
-from strata.sources.upsert import UpsertConflict, current_version, publish_version, read_versioned, upsert
+from strata.sources.upsert import WriteConflict, UpsertConflict, current_version, publish_version, read_versioned, upsert
 
 
 def test_csv_by_header_takes_columns_by_name(spark, scratch):
@@ -63,6 +64,17 @@ def test_resized_sink_writes_exact_file_count(spark, scratch):
     files.sink_resized(df, out, 6)
     assert len(glob.glob(os.path.join(out, "part-*.parquet"))) == 6
     assert spark.read.parquet(out).count() == 1000
+    few = os.path.join(scratch, "few")
+    files.sink_resized(spark.range(6).repartition(6), few, 6)
+    assert sorted(spark.read.parquet(f).count() for f in glob.glob(os.path.join(few, "part-*.parquet"))) == [1] * 6
+
+
+def test_csv_files_with_other_column_orders(spark, scratch):
+    out = os.path.join(scratch, "orders")
+    spark.createDataFrame([("1", "x")], "price string, name string").write.option("header", True).csv(out)
+    spark.createDataFrame([("y", "2", "?")], "name string, price string, more string").write.mode("append").option("header", True).csv(out)
+    schema = files.schema_of({"name": StringType(), "price": DoubleType()})
+    assert sorted(map(tuple, files.scan_csv_by_header(spark, out, schema).collect())) == [("x", 1.0), ("y", 2.0)]
 
 
 def test_json_orc_and_text_round_trips(spark, scratch):
@@ -94,6 +106,8 @@ def test_reconcile_fails_on_a_lost_row(spark):
     with pytest.raises(ReconciliationError):
         reconcile_counts(a, b, ["k"])
     assert reconcile_counts(a, a, ["k"]).count() == 2
+    with_null = a.unionByName(a.limit(1).withColumn("k", F.lit(None).cast(a.schema["k"].dataType)))
+    assert reconcile_counts(with_null, with_null, ["k"]).count() == 3
 
 
 def _sale(i, parcel, price, kind="Maison"):
@@ -112,6 +126,16 @@ def test_upsert_updates_inserts_and_keeps(spark, scratch):
     assert current_version(spark, root) == 2
 
 
+def test_publishing_from_an_old_version_fails(spark, scratch):
+    root = os.path.join(scratch, "versions")
+    rows = spark.range(3)
+    base = publish_version(spark, rows, root)
+    publish_version(spark, rows.limit(2), root)
+    with pytest.raises(WriteConflict):
+        publish_version(spark, rows, root, base)
+    assert read_versioned(spark, root).count() == 2
+
+
 def test_upsert_conflict_leaves_table_unchanged(spark, scratch):
     target = spark.createDataFrame([_sale("a", "p1", 1.0)], PROPERTY_SALES)
     root = os.path.join(scratch, "versions")
@@ -139,15 +163,16 @@ def test_orc_keeps_wall_clock_values_in_any_session_zone(spark, scratch):
 
 
 def test_partitioned_sink_spreads_a_hot_value_over_several_files(spark, scratch):
-    # adaptive execution would merge these tiny partitions into one; switch that off to see
-    # how the rows of the single hot value are spread
-    df = spark.range(4000).select(F.lit(2020).alias("year"), F.col("id"), (F.col("id") % 97).alias("v"))
+    # the size that a task should get is lowered, so that these few rows count as many
+    year = F.when(F.col("id") % 10 < 8, 2020).otherwise(2021 + F.col("id") % 2).alias("year")
+    df = spark.range(40000).repartition(8).select(year, F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
     out = os.path.join(scratch, "hot")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
     try:
-        files.sink_partitioned(df, out, ["year"], spread=4)
+        files.sink_partitioned(df, out, ["year"])
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     written = glob.glob(os.path.join(out, "year=2020", "part-*.parquet"))
-    assert len(written) >= 2
-    assert spark.read.parquet(out).count() == 4000
+    assert len(written) >= 3
+    assert len(glob.glob(os.path.join(out, "year=2021", "part-*.parquet"))) <= 2
+    assert spark.read.parquet(out).count() == 40000
