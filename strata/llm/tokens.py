@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ _loaded: dict[str, tuple] = {}
 
 
 def _tokenizer(path: str) -> tuple:
-    """The tokenizer of this process and the ids of the words it has met."""
+    """The tokenizer of this process, the type of its ids, and the ids of the words it has met."""
     if path not in _loaded:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        _loaded[path] = Tokenizer.from_file(path), {}
+        tokenizer = Tokenizer.from_file(path)
+        _loaded[path] = tokenizer, "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I", {}
     return _loaded[path]
 
 
@@ -40,25 +42,25 @@ def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     For tokenizers that drop white space and never join words across it: each distinct word is
     encoded once and its ids are copied to where it stands.
     """
-    tokenizer, known = _tokenizer(path)
+    tokenizer, kind, known = _tokenizer(path)
     words = split_words(texts)
     vocabulary = words.vocabulary.to_pylist()
     new = [w for w in vocabulary if w not in known]
     if len(known) + len(new) > MOST_CACHED:
         known.clear()
         new = vocabulary
-    for i in range(0, len(new), 10_000):
-        part = new[i : i + 10_000]
-        for word, encoding in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32).tobytes()
-    width = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4
+    for i in range(0, len(new), 2000):
+        part = new[i : i + 2000]
+        encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+        known.update(zip(part, [array(kind, e.ids).tobytes() for e in encoded]))
     each = [known[w] for w in vocabulary]
-    table = np.frombuffer(b"".join(each), np.uint16 if width == 2 else np.uint32)
-    lengths = np.array([len(x) // width for x in each], np.int64)
+    table = np.frombuffer(b"".join(each), kind)
+    lengths = np.fromiter(map(len, each), np.int32, len(each)) // table.itemsize
     begin = np.cumsum(lengths) - lengths
     counts = lengths[words.codes]
     ends = np.concatenate([[0], np.cumsum(counts)])
-    at = np.arange(ends[-1]) + np.repeat(begin[words.codes] - ends[:-1], counts)
+    at = np.repeat((begin[words.codes] - ends[:-1]).astype(np.int32), counts)
+    at += np.arange(len(at), dtype=np.int32)
     return table[at], ends[words.starts]
 
 
@@ -85,8 +87,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, row_group_byte
     def run(batches):
         total = 0
         for batch in batches:
-            for a in range(0, len(batch), 1000):
-                some = batch.slice(a, 1000)
+            for a in range(0, len(batch), 2000):
+                some = batch.slice(a, 2000)
                 ids, starts = encode_texts(some["text"], tokenizer)
                 ids = np.insert(ids.astype(np.int32), starts[1:], END)
                 bounds = starts + np.arange(len(starts))
