@@ -38,7 +38,7 @@ ENTITIES = ArrayType(
         ]
     )
 )
-TITLES = r"Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra|г-н|г-жа"
+TITLES = "Mrs Mr Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señora Señor Sra Sr г-жа г-н".split()
 
 DIGIT_PATTERN = re.compile(
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d))"
@@ -50,10 +50,13 @@ DIGIT_PATTERN = re.compile(
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w))"
 )
 EMAIL_PATTERN = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})")
+#: A title or given name and one or two capitalised words. It begins with plain words, which lets
+#: the search skip to their first letters.
 NAME_PATTERN = re.compile(
-    rf"\b(?:(?:{TITLES})\.? (?P<titled>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)"
-    rf"|(?P<name>(?:{'|'.join(n for names in GIVEN_NAMES.values() for n in names)}) [^\W\d_a-zа-я][^\W\d_]+))\b"
+    rf"({'|'.join(TITLES + [n for names in GIVEN_NAMES.values() for n in names])})"
+    r"(\.?) ([^\W\d_a-zа-я][^\W\d_]+)( [^\W\d_a-zа-я][^\W\d_]+)?\b"
 )
+HAS_DIGIT = re.compile(r"\d")
 
 
 def _shift(value: int, size: int, key: bytes) -> int:
@@ -149,11 +152,16 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     found = []
     if "@" in text:
         found += [(*m.span("email"), "email") for m in EMAIL_PATTERN.finditer(text)]
-    for m in DIGIT_PATTERN.finditer(text):
+    for m in DIGIT_PATTERN.finditer(text) if HAS_DIGIT.search(text) or "AKIA" in text or "ASIA" in text else ():
         kind = next(k for k in ("ip", "key", "hex", "iban", "card", "ssn", "phone") if m[k])
         found.append((*m.span(kind), kind))
     for m in NAME_PATTERN.finditer(text):
-        found.append((*m.span("titled" if m["titled"] else "name"), "name"))
+        if m.start() and text[m.start() - 1].isalnum():
+            continue
+        if m[1] in TITLES:
+            found.append((m.start(3), m.end(), "name"))
+        elif not m[2]:
+            found.append((m.start(), m.end(3), "name"))
     out: list[tuple[int, int, str]] = []
     for begin, end, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if not out or begin >= out[-1][1]:
