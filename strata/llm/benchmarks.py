@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import Words, rolling_hashes, split_words, word_hashes
 
-SMALLEST = 16
 HASHES = 64
+BLOCKS_AT_ONCE = 1 << 17
 
 
 def _plain_words(texts: pa.Array) -> Words:
@@ -59,8 +59,7 @@ class ItemIndex:
         for i, item in enumerate(ids):
             own = np.unique(runs[starts[i] : starts[i + 1]])
             if len(own):
-                length = max(starts[i + 1] - starts[i], SMALLEST)
-                by_size[SMALLEST << math.ceil(math.log2(length / SMALLEST))].append(len(self.ids))
+                by_size[1 << math.ceil(math.log2(starts[i + 1] - starts[i]))].append(len(self.ids))
                 self.ids.append(item)
                 self.sets.append(own)
         self.minima = {}
@@ -78,12 +77,13 @@ class ItemIndex:
         found: set[tuple[int, int]] = set()
         counts = np.diff(starts)
         texts = np.flatnonzero(counts)
-        if not len(texts) or not self.minima:
+        if not len(texts):
             return found
-        size, blocks = SMALLEST, -(-counts[texts] // SMALLEST)
+        size = min(self.minima)
+        blocks = -(-counts[texts] // size)
         owner = np.repeat(texts, blocks)
         within = np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)
-        edges = starts[owner] + within * SMALLEST
+        edges = starts[owner] + within * size
         high = (runs >> np.uint64(32)).astype(np.uint32)
         minima = np.stack([np.minimum.reduceat(high * a + b, edges) for a, b in zip(self.multiply, self.add)])
         while True:
@@ -107,9 +107,19 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, float]]:
         """(text, item, containment) of every candidate that holds enough of the item's shingles."""
+        if not self.minima:
+            return []
         runs, starts = _shingles(texts, self.width)
+        found: set[tuple[int, int]] = set()
+        begin = 0
+        while begin < len(texts):  # some texts at a time, which bounds the table of minima
+            most = starts[begin] + BLOCKS_AT_ONCE * min(self.minima)
+            end = max(begin + 1, int(np.searchsorted(starts, most, side="right")) - 1)
+            own = starts[begin : end + 1]
+            found |= {(begin + t, i) for t, i in self.candidates(runs[own[0] : own[-1]], own - own[0])}
+            begin = end
         out, text, own = [], -1, None
-        for t, i in sorted(self.candidates(runs, starts)):
+        for t, i in sorted(found):
             if t != text:
                 text, own = t, np.unique(runs[starts[t] : starts[t + 1]])
             share = np.isin(self.sets[i], own, assume_unique=True).mean()
