@@ -21,7 +21,7 @@ from strata.runtime import new_folder
 
 END = 1
 TOKENIZER = "word_bpe_49k.json"
-MOST_CACHED = 1_000_000
+MOST_CACHED = 500_000
 _loaded: dict[str, tuple] = {}
 
 
@@ -115,12 +115,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, row_group_byte
 def read_token_files(spark, path: str) -> DataFrame:
     """Rows of token files with ``start``, the number of ids in all documents before each one.
 
-    Only the metadata columns are read to place the parts; there is one row for each part.
+    Only the metadata columns are read to place the parts. Their starts are broadcast: there is
+    one row for each partition of the write.
     """
     rows = spark.read.parquet(path)
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return rows.join(before, "part").select(
+    return rows.join(F.broadcast(before), "part").select(
         "doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "tokens"
     )
 
