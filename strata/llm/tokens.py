@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,46 +23,70 @@ from strata.runtime import new_folder
 END = 1
 TOKENIZER = "word_bpe_49k.json"
 MOST_CACHED = 500_000
+#: ASCII punctuation, without the apostrophe of contractions and the bar of special tokens.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{}~"
 _loaded: dict[str, tuple] = {}
 
 
 def _tokenizer(path: str) -> tuple:
-    """The tokenizer of this process, the type of its ids, and the ids of the words it has met."""
+    """The tokenizer of this process, which ids end a word, and the ids of the parts it has met."""
     if path not in _loaded:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        _loaded[path] = tokenizer, "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I", {}
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        ends = np.zeros(tokenizer.get_vocab_size(), bool)
+        ends[[i for token, i in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+        _loaded[path] = tokenizer, ends, {}
     return _loaded[path]
 
 
+def _encode_parts(parts: list[str], tokenizer, ends: np.ndarray) -> Iterator[tuple[str, bytes]]:
+    """Each part with its ids. Parts of letters alone go in one text, cut where a word ends."""
+    kind = "H" if len(ends) <= 1 << 16 else "I"
+    letters, others = [], []
+    for part in parts:  # in lower case, since some capitals then gain a mark that is no letter
+        (letters if part.lower().isalpha() else others).append(part)
+    ids = np.array(tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, kind)
+    cuts = ((np.flatnonzero(ends[ids]) + 1) * ids.itemsize).tolist()
+    if len(cuts) == len(letters):
+        data = ids.tobytes()
+        yield from zip(letters, [data[a:b] for a, b in zip([0, *cuts], cuts)])
+    else:  # a tokenizer that does not mark ends, or sees no letter where Python does
+        others = parts
+    encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+    yield from zip(others, [array(kind, e.ids).tobytes() for e in encoded])
+
+
 def encode_texts(texts: pa.Array, path: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts end to end, and where each text's begin; nulls have none.
 
-    For tokenizers that drop white space and never join words across it: each distinct word is
-    encoded once and its ids are copied to where it stands.
+    For tokenizers that drop white space and never join words across it, nor letters with the
+    punctuation after them: each distinct part is encoded once and its ids are copied to where it
+    stands.
     """
-    tokenizer, kind, known = _tokenizer(path)
+    tokenizer, ends, known = _tokenizer(path)
     words = split_words(texts)
     vocabulary = words.vocabulary.to_pylist()
-    new = [w for w in vocabulary if w not in known]
+    stems = [s if (s := w.rstrip(MARKS)).lower().isalpha() else w for w in vocabulary]
+    marks = [w[len(s) :] for w, s in zip(vocabulary, stems)]
+    parts = {*stems, *marks}
+    new = [p for p in parts if p not in known]
     if len(known) + len(new) > MOST_CACHED:
         known.clear()
-        new = vocabulary
-    for i in range(0, len(new), 2000):
-        part = new[i : i + 2000]
-        encoded = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-        known.update(zip(part, [array(kind, e.ids).tobytes() for e in encoded]))
-    each = [known[w] for w in vocabulary]
-    table = np.frombuffer(b"".join(each), kind)
+        new = list(parts)
+    for i in range(0, len(new), 5000):
+        known.update(_encode_parts(new[i : i + 5000], tokenizer, ends))
+    each = [known[s] + known[m] if m else known[s] for s, m in zip(stems, marks)]
+    table = np.frombuffer(b"".join(each), "H" if len(ends) <= 1 << 16 else "I")
     lengths = np.fromiter(map(len, each), np.int32, len(each)) // table.itemsize
     begin = np.cumsum(lengths) - lengths
     counts = lengths[words.codes]
-    ends = np.concatenate([[0], np.cumsum(counts)])
-    at = np.repeat((begin[words.codes] - ends[:-1]).astype(np.int32), counts)
+    bounds = np.concatenate([[0], np.cumsum(counts)])
+    at = np.repeat((begin[words.codes] - bounds[:-1]).astype(np.int32), counts)
     at += np.arange(len(at), dtype=np.int32)
-    return table[at], ends[words.starts]
+    return table[at], bounds[words.starts]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:

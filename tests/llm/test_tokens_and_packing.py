@@ -13,7 +13,10 @@ from strata.llm.personal import _shift, find_entities, replace_personal_data, su
 from strata.llm.tokens import TOKENIZER, count_tokens, read_token_files, with_checksums, write_token_files
 from strata.runtime import new_folder
 
-TEXTS = ["It's a Test, isn't it?", None, "", " \n", "É́ÀÏ ß ＡＢ 12 34", "x" * 300, "café café\x0btab no-break", "It's a Test, isn't it?", "<|endoftext|> end"]
+TEXTS = [
+    "It's a Test, isn't it?", None, "", " \n", "É́ÀÏ ß ＡＢ 12 34", "x" * 300, "café café\x0btab no-break", "It's a Test, isn't it?", "<|endoftext|> end",
+    "İ_ aİ, Σ. it's!'s ab12,3 (one), a|b! <|ENDOFTEXT|>. \u65e5\u672c, e\u0301, a\u0338= ,\u0301",
+]
 
 
 @pytest.fixture
