@@ -87,3 +87,12 @@ def test_surrogates_stay_distinct():
     numbers = [f"+1 (404) 555-{i:04}" for i in range(3000)]
     assert len({surrogate("phone", n, b"k") for n in numbers}) == len(numbers)
     assert find_entities(None) == []
+
+
+def test_surrogates_of_other_scripts(spark):
+    # invented people and addresses; the last two texts hold nothing that could be replaced
+    texts = ["Mr 王小明 wrote", "Mr 王小红 wrote", "日本@例え.com", "г-н Ёж", "call ١٢٣-٤٥-٦٧٨٩", "_@-.com"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = [r.text for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert all(new != old and len(new) == len(old) for new, old in zip(got[:4], texts)) and got[4:] == texts[4:]
+    assert len(set(got)) == len(texts) and re.fullmatch("Mr [\u4e00-\u9fff]{3} wrote", got[0])
