@@ -4,27 +4,20 @@ from strata.functions.buckets import age_band, bucketize
 from strata.functions.numeric import (
     KM_PER_MILE,
     exact_mean,
-    exact_sum,
     half_away_ratio,
-    miles_to_km,
-    pct_change,
     round_half_away,
-    safe_ratio,
     scaled_long,
     scaled_to_double,
 )
 from strata.functions.temporal import (
     duration_minutes,
     duration_seconds,
-    epoch_to_instant,
     epoch_utc_date,
     epoch_utc_year,
-    hour_of,
     month_start,
     wallclock_as_utc_instant,
     wallclock_date,
     wallclock_seconds,
-    weekday_sunday_first,
 )
 from strata.functions.text import space_words, split_list
 
@@ -34,18 +27,12 @@ __all__ = [
     "bucketize",
     "duration_minutes",
     "duration_seconds",
-    "epoch_to_instant",
     "epoch_utc_date",
     "epoch_utc_year",
     "exact_mean",
-    "exact_sum",
     "half_away_ratio",
-    "hour_of",
-    "miles_to_km",
     "month_start",
-    "pct_change",
     "round_half_away",
-    "safe_ratio",
     "scaled_long",
     "scaled_to_double",
     "space_words",
@@ -53,5 +40,4 @@ __all__ = [
     "wallclock_as_utc_instant",
     "wallclock_date",
     "wallclock_seconds",
-    "weekday_sunday_first",
 ]

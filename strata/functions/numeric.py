@@ -34,12 +34,6 @@ def scaled_long(c: ColumnOrName, digits: int) -> Column:
     return (F.signum(c) * F.floor(F.abs(c) * s + 0.5)).cast("long")
 
 
-def exact_sum(c: ColumnOrName, digits: int = 2) -> Column:
-    """Aggregate: exact sum of a column whose values have at most ``digits`` decimals, as
-    a whole number of units of 10**-digits."""
-    return F.sum(scaled_long(c, digits))
-
-
 def half_away_sql(num: str, den: str, dp: int, wide: bool = True) -> str:
     """Spark SQL text for num / den rounded half away from zero to ``dp`` decimals.
 
@@ -109,20 +103,3 @@ def round_half_away(c: ColumnOrName, dp: int) -> Column:
     s = float(10**dp)
     rounded = F.signum(c) * F.floor(F.abs(c) * s + 0.5).cast("double") / s
     return F.when(F.isnan(c) | (F.abs(c) == float("inf")), c).otherwise(rounded)
-
-
-def safe_ratio(num: ColumnOrName, den: ColumnOrName, dp: int | None = None) -> Column:
-    """num / den when den > 0, else null; optionally rounded half away from zero."""
-    ratio = F.when(_col(den) > 0, F.try_divide(_col(num), _col(den)))
-    return ratio if dp is None else round_half_away(ratio, dp)
-
-
-def pct_change(current: ColumnOrName, previous: ColumnOrName, dp: int = 1) -> Column:
-    """100 * (current - previous) / previous, rounded; null when previous is null or 0."""
-    prev = _col(previous)
-    return F.when(prev != 0, round_half_away(F.try_divide((_col(current) - prev) * 100.0, prev), dp))
-
-
-def miles_to_km(c: ColumnOrName) -> Column:
-    """Statute miles to kilometres, unrounded."""
-    return _col(c) * KM_PER_MILE

@@ -23,11 +23,6 @@ def epoch_utc_year(epoch_seconds: ColumnOrName) -> Column:
     return F.year(epoch_utc_date(epoch_seconds))
 
 
-def epoch_to_instant(epoch_seconds: ColumnOrName) -> Column:
-    """Epoch seconds as a ``timestamp`` instant (displayed in the session zone)."""
-    return F.timestamp_seconds(_col(epoch_seconds))
-
-
 def wallclock_seconds(ts: ColumnOrName) -> Column:
     """Whole seconds of a ``timestamp_ntz`` wall-clock value since 1970-01-01 00:00:00 of
     the same clock.  ``unix_timestamp`` reads a value without a zone as UTC, so no session
@@ -65,16 +60,6 @@ def month_start(c: ColumnOrName) -> Column:
     return F.trunc(F.to_date(_col(c)), "month")
 
 
-def weekday_sunday_first(c: ColumnOrName) -> Column:
-    """1 = Sunday ... 7 = Saturday."""
-    return F.dayofweek(_col(c))
-
-
-def hour_of(c: ColumnOrName) -> Column:
-    """Hour of day 0-23 of a wall-clock timestamp."""
-    return F.hour(_col(c))
-
-
 def wallclock_as_utc_instant(ts: ColumnOrName) -> Column:
     """Read a stored wall-clock value as if it were UTC and return that ``timestamp`` instant."""
     return F.timestamp_seconds(wallclock_seconds(ts))

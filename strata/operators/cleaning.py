@@ -1,4 +1,4 @@
-"""Row cleaning steps: null handling, deduplication, bounds, allow-lists, casts."""
+"""Row cleaning steps: null handling, periods and a funnel of filters."""
 
 from __future__ import annotations
 
@@ -21,78 +21,12 @@ def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     )
 
 
-def dedup_rows(df: DataFrame) -> DataFrame:
-    """Remove exact duplicate rows, keeping one of each."""
-    return df.dropDuplicates()
-
-
-def dedup_keys(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row per key.
-
-    With ``order_by`` the survivor is the row that is smallest on those columns, ascending
-    with nulls last, then on the remaining columns; the choice is deterministic.  It is
-    computed as a ``min`` over a struct, which Spark aggregates partially before the
-    shuffle, so a key holding a large share of the rows does not overload one task.
-    Without ``order_by`` any one row survives (``dropDuplicates``).
-    """
-    keys = list(keys)
-    if not order_by:
-        return df.dropDuplicates(keys)
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    ranked = []
-    for c in list(order_by) + rest:
-        ranked += [F.col(c).isNull().alias(f"__null_{c}"), F.col(c).alias(c)]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*ranked)).alias("__best"))
-    return best.select(*keys, *[F.col(f"__best.{c}").alias(c) for c in df.columns if c not in keys]).select(
-        *df.columns
-    )
-
-
-def filter_bounds(
-    df: DataFrame,
-    column: str,
-    low: float | None = None,
-    high: float | None = None,
-    low_inclusive: bool = True,
-    high_inclusive: bool = True,
-) -> DataFrame:
-    """Keep rows whose value lies within the bounds; a null value is dropped."""
-    c = F.col(column)
-    cond: Column = c.isNotNull()
-    if low is not None:
-        cond = cond & ((c >= low) if low_inclusive else (c > low))
-    if high is not None:
-        cond = cond & ((c <= high) if high_inclusive else (c < high))
-    return df.where(cond)
-
-
-def filter_values(
-    df: DataFrame,
-    column: str,
-    keep: Sequence[object] | None = None,
-    reject: Sequence[object] | None = None,
-) -> DataFrame:
-    """Allow-list and/or reject-list filter on one column (exact, case-sensitive)."""
-    c = F.col(column)
-    cond: Column = c.isNotNull()
-    if keep is not None:
-        cond = cond & c.isin(list(keep))
-    if reject is not None:
-        cond = cond & ~c.isin(list(reject))
-    return df.where(cond)
-
-
 def filter_period(df: DataFrame, ts: str, start: str, end: str) -> DataFrame:
     """Keep the half-open period start <= ts < end, compared on the stored wall-clock values."""
     c = F.col(ts)
     return df.where((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
 
 
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Convert columns to the given SQL types; a value that does not convert becomes null."""
-    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
-
-
 def cleaning_funnel(df: DataFrame, steps: Sequence[tuple[str, Column | str]]) -> DataFrame:
     """Rows entering, leaving and removed at each of an ordered list of row filters, from
     one aggregation pass (no filter is run separately).

@@ -22,17 +22,6 @@ def held_out_flag(df: DataFrame, test_percent: int = 20, seed: int = 42) -> Colu
     return bucket < test_percent
 
 
-def hash_split(df: DataFrame, test_percent: int = 20, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """(train, test) by :func:`held_out_flag`."""
-    flag = held_out_flag(df, test_percent, seed)
-    return df.where(~flag), df.where(flag)
-
-
-def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
-    """Pack numeric columns into one vector column."""
-    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
-
-
 def fit_least_squares(train: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
     """Ordinary least squares with an intercept and no regularisation (normal equations)."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

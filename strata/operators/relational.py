@@ -1,4 +1,4 @@
-"""Joins, grouped aggregates, top-k and word counts."""
+"""Joins, top-k, rows at a maximum, and word counts."""
 
 from __future__ import annotations
 
@@ -9,20 +9,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import space_words
 
-#: Largest dimension, in rows, that a lookup join ships to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned unmarked, so
-    the planner falls back to a shuffle join (or adaptive execution picks a broadcast if the
-    runtime size allows).
-    """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def join_lookup(
     fact: DataFrame,
@@ -30,20 +16,17 @@ def join_lookup(
     fact_key: str,
     dim_key: str | None = None,
     how: str = "left",
-    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Join a fact table to a dimension on one key; ``how`` is ``left`` (unmatched facts
     keep null labels) or ``inner``.  When the key names differ, both columns are kept.
 
-    By default the physical join is left to Spark's size checks: the dimension is
-    broadcast when its estimated size is below ``spark.sql.autoBroadcastJoinThreshold``
-    (and adaptive execution re-checks the real size at run time), otherwise both sides are
-    shuffled.  Passing ``max_broadcast_rows`` adds an explicit row-count check and hint.
+    The physical join is left to Spark's size checks: the dimension is broadcast when its
+    estimated size is below ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution
+    re-checks the real size at run time), otherwise both sides are shuffled.
     """
-    right = dim if max_broadcast_rows is None else bounded_broadcast(dim, max_broadcast_rows)
     if dim_key is None or dim_key == fact_key:
-        return fact.join(right, on=fact_key, how=how)
-    return fact.join(right, fact[fact_key] == right[dim_key], how)
+        return fact.join(dim, on=fact_key, how=how)
+    return fact.join(dim, fact[fact_key] == dim[dim_key], how)
 
 
 def join_sort_merge(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -51,28 +34,6 @@ def join_sort_merge(left: DataFrame, right: DataFrame, on: str | Sequence[str],
     return left.join(right.hint("merge"), on=on, how=how)
 
 
-def join_outer(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "full") -> DataFrame:
-    """Right or full outer join on shared key names (the key appears once)."""
-    if how not in ("right", "full", "full_outer", "right_outer", "outer"):
-        raise ValueError(f"not an outer join: {how}")
-    return left.join(right, on=on, how=how)
-
-
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
-    """Rows per key (null forms its own group), sorted by key ascending with nulls first."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-
-
-def aggregate_by(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[Column]) -> DataFrame:
-    """Several measures per group in one pass (partial aggregation before the shuffle)."""
-    return df.groupBy(*keys).agg(*measures)
-
-
-def having_min_count(df: DataFrame, keys: Sequence[str], n: int, name: str = "n") -> DataFrame:
-    """Rows per group for groups with at least ``n`` rows."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) >= n)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of a total sort (planned as a bounded top-k, not a full sort)."""
     return df.orderBy(*order).limit(k)

@@ -1,5 +1,4 @@
-"""Window steps: top-n per group, rank variants, period changes, moving averages,
-shares, running totals and next-row values.
+"""Window steps: top-n per group, running statistics and next rows.
 
 Running totals and next-row values over a key that may hold a large share of all rows are
 computed per (key, order bucket) and stitched together with a small per-bucket table, so
@@ -13,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import exact_mean, round_half_away, scaled_long
+from strata.functions.numeric import exact_mean, scaled_long
 
 
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, name: str = "rank") -> DataFrame:
@@ -26,93 +25,6 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
 
 
-def rank_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column],
-    tie_break: Sequence[Column] = (),
-) -> DataFrame:
-    """Add ``row_number`` (ties broken by ``tie_break``), ``rank`` (1, 1, 3) and
-    ``dense_rank`` (1, 1, 2) over the same ordering."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    w_unique = Window.partitionBy(*keys).orderBy(*order, *tie_break)
-    return df.withColumns(
-        {
-            "row_number": F.row_number().over(w_unique),
-            "rank": F.rank().over(w),
-            "dense_rank": F.dense_rank().over(w),
-        }
-    )
-
-
-def rank_by_count_above(df: DataFrame, value: str, name: str) -> DataFrame:
-    """1 + number of rows with a strictly larger ``value`` (ties share a rank; the next skips).
-
-    This is ``rank()`` over the whole table; it is meant for already-aggregated tables
-    (one row per department, town or zone), which are small.
-    """
-    return df.withColumn(name, F.rank().over(Window.orderBy(F.col(value).desc())))
-
-
-def period_change(df: DataFrame, order: str, value: str, dp_change: int = 2, dp_pct: int = 1) -> DataFrame:
-    """Previous row's value, the difference and the percent change (null for the first row
-    and when the previous value is 0).  Meant for aggregated series (days, months)."""
-    w = Window.orderBy(order)
-    prev = F.lag(value).over(w)
-    return (
-        df.withColumn("prev_" + value, prev)
-        .withColumn("change", round_half_away(F.col(value) - F.col("prev_" + value), dp_change))
-        .withColumn(
-            "change_pct",
-            F.when(
-                F.col("prev_" + value) != 0,
-                round_half_away(F.try_divide(F.col("change") * 100.0, F.col("prev_" + value)), dp_pct),
-            ),
-        )
-    )
-
-
-def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, n: int = 1) -> DataFrame:
-    """Value ``n`` rows ahead within the group (null past the end)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(f"next_{value}", F.lead(value, n).over(w))
-
-
-def moving_average(df: DataFrame, order: str, value: str, n: int = 7, dp: int = 2, name: str = "avg7") -> DataFrame:
-    """Mean of this row and the ``n - 1`` rows before it; early rows use a shorter frame."""
-    w = Window.orderBy(order).rowsBetween(-(n - 1), 0)
-    return df.withColumn(name, round_half_away(F.avg(value).over(w), dp))
-
-
-def moving_average_range(
-    df: DataFrame, day: str, value: str, days: int = 7, dp: int = 2, name: str = "avg7_calendar"
-) -> DataFrame:
-    """Mean over the rows whose day lies in [day - (days - 1), day]; missing days shorten
-    the window.  Also returns ``days_in_window``."""
-    w = Window.orderBy(F.unix_date(F.col(day))).rangeBetween(-(days - 1), 0)
-    return df.withColumns(
-        {name: round_half_away(F.avg(value).over(w), dp), "days_in_window": F.count(F.lit(1)).over(w)}
-    )
-
-
-def share_of_group(df: DataFrame, keys: Sequence[str], value: str, dp: int = 3) -> DataFrame:
-    """Group total on each row and the row's percent share of it.
-
-    The totals come from a grouped aggregate joined back on the keys, which aggregates
-    partially before the shuffle instead of sending whole groups to one window task.
-    """
-    totals = df.groupBy(*keys).agg(F.sum(value).alias("group_total"))
-    return df.join(totals, on=list(keys), how="inner").withColumn(
-        "share_pct", round_half_away(F.try_divide(F.col(value) * 100.0, F.col("group_total")), dp)
-    )
-
-
-def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, name: str = "running_total") -> DataFrame:
-    """Cumulative sum within each group in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.sum(value).over(w))
-
-
 def bucketed_running_stats(
     df: DataFrame,
     key: str,

@@ -8,7 +8,6 @@ from strata.sources.files import (
     scan_json,
     scan_monthly,
     scan_orc,
-    scan_parquet,
     scan_partitioned,
     scan_text,
     sink_csv_report,
@@ -35,7 +34,6 @@ __all__ = [
     "scan_json",
     "scan_monthly",
     "scan_orc",
-    "scan_parquet",
     "scan_partitioned",
     "scan_text",
     "sink_csv_report",

@@ -19,12 +19,6 @@ CSV_EXACT_WRITE = {**CSV_QUOTING, "ignoreLeadingWhiteSpace": False, "ignoreTrail
 # ---------------------------------------------------------------- scans
 
 
-def scan_parquet(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Read a Parquet file or folder with its embedded schema."""
-    paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.parquet(*paths)
-
-
 def scan_csv_typed(spark: SparkSession, path: str, schema: StructType, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """Read headed CSV with a declared schema (columns bound by position, as Spark does)."""
     return (
