@@ -50,12 +50,16 @@ DIGIT_PATTERN = re.compile(
     r"|(?P<phone>(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ ]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])|(?<![\w+])\+[0-9]{8,15}(?!\w))"
 )
 EMAIL_PATTERN = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})")
-#: A title or given name and one or two capitalised words. It begins with plain words, which lets
-#: the search skip to their first letters.
-NAME_PATTERN = re.compile(
-    rf"({'|'.join(TITLES + [n for names in GIVEN_NAMES.values() for n in names])})"
-    r"(\.?) ([^\W\d_a-zа-я][^\W\d_]+)( [^\W\d_a-zа-я][^\W\d_]+)?\b"
-)
+#: A title or given name before another word. It begins with plain words, which lets the search
+#: skip to their first letters.
+NAME_PATTERN = re.compile(rf"({'|'.join(TITLES + [n for names in GIVEN_NAMES.values() for n in names])})(\.?)(?= \w)")
+CAPITALISED = r"[^\W\d_a-zа-я](?:[^\W\d_]|[-'’](?=[^\W\d_]{2}))+"
+PARTICLES = "da de del della der di dos du la las le los van von y zu".split()
+#: The next word of a name, after particles and initials.
+NEXT_NAME = re.compile(rf" (?:(?:{'|'.join(PARTICLES)}|[^\W\d_a-zа-я]\.) )*({CAPITALISED})\b")
+WORD = re.compile(rf"\b{CAPITALISED}")
+MOST_SURNAMES = 3
+ALL_GIVEN = {n for names in GIVEN_NAMES.values() for n in names}
 HAS_DIGIT = re.compile("[0-9]")
 
 
@@ -145,7 +149,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         host, end = domain.rsplit(".", 1)
         return f"{_same_format(local, key)}@{_same_format(host, key)}.{end}"
     if kind == "name":
-        return " ".join(_given_name(part, key) for part in text.split(" "))
+        return " ".join(part if part in PARTICLES else _given_name(part, key) for part in text.split(" "))
     return _same_format(text, key)
 
 
@@ -159,6 +163,37 @@ def _given_name(name: str, key: bytes) -> str:
     return other
 
 
+def _find_names(text: str) -> list[tuple[int, int, str]]:
+    """Names after a title or with a given name, and every other mention of their words.
+
+    A name goes on up to the next title, or up to a given name after a surname. Surnames after
+    the first are words that the text does not also write in lower case.
+    """
+    found, known, at = [], set(), 0
+    while m := NAME_PATTERN.search(text, at):
+        at = m.end()
+        titled = m[1] in TITLES
+        if m.start() and text[m.start() - 1].isalnum() or m[2] and not titled:
+            continue
+        words, surnames = [], 0
+        while surnames < MOST_SURNAMES and (n := NEXT_NAME.match(text, at)):
+            word = n[1]
+            if word in TITLES or word[0].islower() or surnames and (word in ALL_GIVEN or f" {word.lower()} " in text and word.lower() != word):
+                break
+            surnames += word not in ALL_GIVEN
+            words.append(word)
+            at = n.end()
+        if words:
+            found.append((m.end() + 1 if titled else m.start(), at, "name"))
+            known.update(words if titled else [m[1], *words])
+    for m in WORD.finditer(text) if known else ():
+        if m[0] in known:
+            found.append((*m.span(), "name"))
+        elif m[0][-1] == "s" and m[0][:-1] in known:  # genitive
+            found.append((m.start(), m.end() - 1, "name"))
+    return found
+
+
 def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     """(begin, end, kind) of the personal data in a whole text, in order and without overlap."""
     if not text:
@@ -169,13 +204,7 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     for m in DIGIT_PATTERN.finditer(text) if HAS_DIGIT.search(text) or "AKIA" in text or "ASIA" in text else ():
         kind = next(k for k in ("ip", "key", "hex", "iban", "card", "ssn", "phone") if m[k])
         found.append((*m.span(kind), kind))
-    for m in NAME_PATTERN.finditer(text):
-        if m.start() and text[m.start() - 1].isalnum():
-            continue
-        if m[1] in TITLES:
-            found.append((m.start(3), m.end(), "name"))
-        elif not m[2]:
-            found.append((m.start(), m.end(3), "name"))
+    found += _find_names(text)
     out: list[tuple[int, int, str]] = []
     for begin, end, kind in sorted(found, key=lambda f: (f[0], -f[1])):
         if not out or begin >= out[-1][1]:

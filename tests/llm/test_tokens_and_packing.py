@@ -96,3 +96,14 @@ def test_surrogates_of_other_scripts(spark):
     got = [r.text for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
     assert all(new != old and len(new) == len(old) for new, old in zip(got[:4], texts)) and got[4:] == texts[4:]
     assert len(set(got)) == len(texts) and re.fullmatch("Mr [\u4e00-\u9fff]{3} wrote", got[0])
+
+
+def test_all_names_are_found():
+    # invented people
+    found = lambda text: [text[a:b] for a, b, _ in find_entities(text)]
+    assert found("Anna Smith Maria Garcia") == ["Anna Smith", "Maria Garcia"]
+    assert found("Anna Smith Mr Jones") == ["Anna Smith", "Jones"]
+    assert found("Maria Garcia Lopez wrote.") == ["Maria Garcia Lopez"]
+    assert found("Herr Müller kam. Dann ging Müller, und Müllers Hund blieb.") == ["Müller"] * 3
+    assert found("Prof. Dr. Hans von Berg-Stein, John F. Miller") == ["Hans von Berg-Stein", "John F. Miller"]
+    assert found("Marie était là. Anna said so.") == []
