@@ -49,6 +49,19 @@ DIGIT_PATTERN = re.compile(
     r"|(?P<ssn>(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ ]?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w-])|(?<![\w+])\+[0-9]{8,15}(?!\w))"
 )
+#: National and international groupings of phone numbers in Europe.
+PHONE_PATTERN = re.compile(
+    r"(?<![\w+])(?<![0-9][.,-])(?:"
+    r"\+(?=(?:[ ()./-]{0,3}[0-9]){8,15}(?![0-9]))[1-9][0-9]{0,2}[ .-]?(?:\(0\) ?)?(?:\([0-9]{1,5}\) ?|[0-9]{1,5}[ ./-])[0-9]{2,8}(?:(?:\.[0-9]{2,4}){1,4}|(?:[ -][0-9]{2,4}(?!\.[0-9])){0,4})"
+    r"|0[1-9](?:[ .-]?[0-9]{2}){4}"
+    r"|[6-9][0-9]{2}(?:[ .-][0-9]{2}){3}|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2}"
+    r"|(?=(?:[ ()/-]{0,3}[0-9]){8})(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}(?: ?/ ?|[ -]))[0-9]{2,8}(?:[ -][0-9]{2,4}(?!\.[0-9])){0,3}"
+    r")(?![\w-])"
+)
+#: Card numbers of 13 to 19 digits, which also need a right check digit.
+CARD_PATTERN = re.compile(
+    r"(?<![\w.-])[2-6](?:[0-9]{12,18}|[0-9]{3}(?P<gap>[ -])(?:[0-9]{6}(?P=gap)[0-9]{4,5}|[0-9]{4}(?P=gap)[0-9]{4}(?P=gap)[0-9]{1,4}(?:(?P=gap)[0-9]{1,3})?))(?![\w-])"
+)
 EMAIL_PATTERN = re.compile(r"(?<![\w.+-])(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,})")
 #: A title or given name before another word. It begins with plain words, which lets the search
 #: skip to their first letters.
@@ -204,6 +217,12 @@ def find_entities(text: str | None) -> list[tuple[int, int, str]]:
     for m in DIGIT_PATTERN.finditer(text) if HAS_DIGIT.search(text) or "AKIA" in text or "ASIA" in text else ():
         kind = next(k for k in ("ip", "key", "hex", "iban", "card", "ssn", "phone") if m[k])
         found.append((*m.span(kind), kind))
+    if HAS_DIGIT.search(text):
+        found += [(*m.span(), "phone") for m in PHONE_PATTERN.finditer(text)]
+        for m in CARD_PATTERN.finditer(text):
+            digits = re.sub(r"\D", "", m[0])
+            if int(digits[-1]) == _check_digit(digits[:-1]):
+                found.append((*m.span(), "card"))
     found += _find_names(text)
     out: list[tuple[int, int, str]] = []
     for begin, end, kind in sorted(found, key=lambda f: (f[0], -f[1])):

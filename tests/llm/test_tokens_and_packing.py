@@ -107,3 +107,23 @@ def test_all_names_are_found():
     assert found("Herr Müller kam. Dann ging Müller, und Müllers Hund blieb.") == ["Müller"] * 3
     assert found("Prof. Dr. Hans von Berg-Stein, John F. Miller") == ["Hans von Berg-Stein", "John F. Miller"]
     assert found("Marie était là. Anna said so.") == []
+
+
+@pytest.mark.parametrize("number", [
+    "+33 1 23 45 67 89", "06 12 34 56 78", "01.23.45.67.89", "+49 30 1234567", "030 1234567", "(030) 1234567", "0171/1234567",
+    "+49 (0)30 1234567", "912 34 56 78", "91 234 56 78", "+34 912 34 56 78", "612 345 678", "020 7946 0958", "+44 20 7946 0958", "(404) 555-0199",
+])
+def test_phone_formats(number):
+    # invented numbers
+    text = f"Call {number}, or write."
+    assert [(text[a:b], kind) for a, b, kind in find_entities(text)] == [(number, "phone")]
+    text = f"{number} 10.20.30.40"
+    assert [kind for *_, kind in find_entities(text)] == ["phone", "ip"]
+
+
+@pytest.mark.parametrize("number", ["4222222222222", "378282246310005", "3782 822463 10005", "4111 1111 1111 1111", "6304 0000 0000 0000 000"])
+def test_card_lengths(number):
+    # well-known test numbers, not real cards
+    text = f"Card {number}."
+    assert [(text[a:b], kind) for a, b, kind in find_entities(text)] == [(number, "card")]
+    assert find_entities("Part 378282246310006.") == []
