@@ -26,11 +26,16 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def scaled_long_sql(c: str, digits: int) -> str:
+    """Spark SQL text of :func:`scaled_long`."""
+    return f"CAST(sign({c}) * floor(abs({c}) * {float(10**digits)!r} + 0.5) AS BIGINT)"
+
+
 def scaled_long(c: ColumnOrName, digits: int) -> Column:
     """The value times 10**digits as a whole number (cents for money with digits=2)."""
-    s = float(10**digits)
     if isinstance(c, str):
-        return F.expr(f"CAST(sign({c}) * floor(abs({c}) * {s!r} + 0.5) AS BIGINT)")
+        return F.expr(scaled_long_sql(c, digits))
+    s = float(10**digits)
     return (F.signum(c) * F.floor(F.abs(c) * s + 0.5)).cast("long")
 
 

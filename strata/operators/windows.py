@@ -95,3 +95,19 @@ def bucketed_next_row(
         }
     )
     return out.drop("__bucket", "__is_last", "__next_first", *[f"__in_{c}" for c in carry])
+
+
+def bucketed_count_before(df: DataFrame, key: str, order: Sequence[str], bucket: Column, condition: Column, name: str) -> DataFrame:
+    """Add ``name``: how many earlier rows of the same ``key`` meet ``condition``, in ``order``.
+
+    ``bucket`` must be monotone in ``order``.  Rows are counted per (key, bucket), and each
+    bucket adds the counts of the key's earlier buckets from a per-bucket table.
+    """
+    part = df.withColumn("__bucket", bucket).withColumn("__met", F.when(condition, 1).otherwise(0))
+    earlier = Window.partitionBy(key, "__bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = part.groupBy(key, "__bucket").agg(F.sum("__met").alias("__sum"))
+    before = Window.partitionBy(key).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(key, "__bucket", F.coalesce(F.sum("__sum").over(before), F.lit(0)).alias("__before"))
+    within = part.withColumn("__within", F.coalesce(F.sum("__met").over(earlier), F.lit(0)))
+    joined = within.join(offsets, on=[key, "__bucket"], how="inner")
+    return joined.withColumn(name, F.col("__within") + F.col("__before")).drop("__bucket", "__met", "__within", "__before")

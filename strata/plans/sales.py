@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from strata.functions.numeric import half_away_ratio, round_half_away
+from strata.functions.numeric import half_away_ratio, round_half_away, scaled_long, scaled_long_sql, scaled_to_double
 from strata.functions.temporal import month_start
 from strata.operators.profiling import reconcile_counts
 from strata.plans import oracle_sql as q
@@ -156,6 +156,65 @@ FROM w ORDER BY month
 )
 
 
+# ------------------------------------------------------------------ whole sales
+
+
+#: What may be sold along with a home without spoiling its price: outbuildings, and land (no type).
+OUTBUILDING = "Dépendance"
+
+
+def property_sale_totals(raw: DataFrame) -> DataFrame:
+    """Whole sales of homes: the lots of each ``id_mutation`` together, their price counted once.
+
+    A sale is kept or refused as a whole.  It is kept when its lots agree on one date and one
+    positive price (lots may lack it), at least one is a home, every home has a built surface, and
+    all others are outbuildings or land.  The price per square metre (0 dp, exact) is over the
+    homes' surface and must lie within the plausible bounds.  Exact copies of a lot count
+    once, and NaN counts as null.  A sale is judged by sums over its lots, never by listing them.
+    """
+    doubles = [f.name for f in raw.schema.fields if isinstance(f.dataType, DoubleType)]
+    lots = raw.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles}).dropDuplicates()
+    is_home = F.col("type_local").isin(HOUSING_TYPES)
+    fits = is_home & (F.col("surface_reelle_bati") > 0) | F.col("type_local").isNull() | (F.col("type_local") == OUTBUILDING)
+    sales = lots.groupBy("id_mutation").agg(
+        F.min("date_mutation").alias("date_mutation"),
+        F.max("date_mutation").alias("last_date"),
+        F.count(F.lit(1)).alias("n_lots"),
+        F.count(F.when(is_home, 1)).alias("n_homes"),
+        F.count(F.when(fits, 1)).alias("n_fitting"),
+        F.sum(F.when(is_home, scaled_long("surface_reelle_bati", 2))).alias("area_units"),
+        F.min("valeur_fonciere").alias("price"),
+        F.max("valeur_fonciere").alias("highest_price"),
+    )
+    whole = sales.where("date_mutation = last_date AND price = highest_price AND price > 0 AND n_homes > 0 AND n_fitting = n_lots")
+    low, high = PRICE_M2_BOUNDS
+    price_units = f"({scaled_long_sql('price', 2)})"
+    return whole.select(
+        "id_mutation", "date_mutation", "n_lots", "n_homes", scaled_to_double("area_units", 2).alias("home_area"), "price",
+        half_away_ratio(price_units, "area_units", 0).alias("price_m2"),
+    ).where(F.col("price_m2").between(low, high))
+
+
+PROPERTY_SALE_TOTALS_SQL = f"""
+WITH lots AS (SELECT DISTINCT * REPLACE (CASE WHEN NOT isnan(valeur_fonciere) THEN valeur_fonciere END AS valeur_fonciere,
+                CASE WHEN NOT isnan(surface_reelle_bati) THEN surface_reelle_bati END AS surface_reelle_bati) FROM property_sales),
+marked AS (SELECT *, coalesce(type_local IN ('Appartement', 'Maison'), false) AS home FROM lots),
+refused AS (SELECT id_mutation FROM marked
+            WHERE home AND NOT coalesce(surface_reelle_bati > 0, false) OR NOT home AND type_local <> 'Dépendance'),
+sales AS (SELECT id_mutation, any_value(date_mutation) AS date_mutation, count(*) AS n_lots, count(*) FILTER (WHERE home) AS n_homes,
+                 sum(surface_reelle_bati) FILTER (WHERE home) AS home_area, max(valeur_fonciere) AS price
+          FROM marked WHERE id_mutation NOT IN (SELECT id_mutation FROM refused)
+          GROUP BY id_mutation
+          HAVING count(DISTINCT date_mutation) = 1 AND count(DISTINCT valeur_fonciere) = 1 AND max(valeur_fonciere) > 0 AND n_homes > 0)
+SELECT *, {q.half_away('round(price * 100)', 'round(home_area * 100)', 0)} AS price_m2 FROM sales
+WHERE price_m2 BETWEEN 1000 AND 50000
+"""
+
+
+def property_sale_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return property_sale_totals(read_sales(spark, tables_dir))
+
+
 # ------------------------------------------------------------------ ingest
 
 

@@ -96,9 +96,12 @@ def enrich_trips(raw: DataFrame) -> DataFrame:
 
 def clean_trips(enriched: DataFrame, max_minutes: float = 180.0) -> DataFrame:
     """Keep 0 < rounded duration < ``max_minutes``, positive distance and non-negative fare."""
-    return enriched.where(
-        f"duration_min > 0 AND duration_min < {max_minutes!r} AND distance_km > 0 AND fare_amount >= 0"
-    )
+    return enriched.where(is_clean_trip(max_minutes))
+
+
+def is_clean_trip(max_minutes: float = 180.0) -> str:
+    """The condition of :func:`clean_trips` on an enriched trip, as SQL text."""
+    return f"duration_min > 0 AND duration_min < {max_minutes!r} AND distance_km > 0 AND fare_amount >= 0"
 
 
 def _secs_sql(start: str = "tpep_pickup_datetime", end: str = "tpep_dropoff_datetime") -> str:

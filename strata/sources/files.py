@@ -129,6 +129,28 @@ def sink_partitioned(
     )
 
 
+def replace_partition(rows: DataFrame, path: str, partition: Mapping[str, object]) -> None:
+    """Make ``rows`` the whole content of one partition of a folder-partitioned table.
+
+    ``partition`` gives the value of each partition column, outermost first; ``rows`` may lack
+    these columns.  Only the files of that partition are replaced, once the new ones are
+    written, so writing the same rows again changes nothing.  Without rows the partition
+    is left empty.  A table that does not exist yet is begun.
+    """
+    whole = rows.withColumns({name: F.lit(value) for name, value in partition.items()})
+    if rows.isEmpty():  # a dynamic overwrite only replaces partitions that it has rows for
+        folder = "/".join([path.rstrip("/"), *(f"{name}={value}" for name, value in partition.items())])
+        rows.drop(*partition).limit(0).write.mode("overwrite").parquet(folder)
+        return
+    (
+        whole.hint("rebalance")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition)
+        .parquet(path)
+    )
+
+
 def sink_csv_report(df: DataFrame, path: str, order: Sequence[Column] | None = None) -> None:
     """Overwrite a small, sorted report as one headed CSV file.
 

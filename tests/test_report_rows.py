@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from strata.plans import accidents, sales, stations, trip_sql, trips
-from strata.plans.tables import TRIPS, ZONES
+from strata.plans.tables import ACCIDENT_USERS, ACCIDENT_VEHICLES, ACCIDENTS, PROPERTY_SALES, TRIPS, ZONES
 
 WEDNESDAY, SATURDAY = dt.datetime(2024, 1, 10, 8), dt.datetime(2024, 2, 3, 23)
 
@@ -115,3 +115,75 @@ def test_station_fill_rates(spark):
     assert sorted(rows(timeline)) == [(7200, 2, 3.5, 0.044, 0), (10800, 1, 3.0, 0.038, 1)]  # 3 / 80 is 0.0375
     last = stations.flatten_status(status.where("last_updated = 10800"))
     assert stations.latest_availability(known, last).first().fill_rate == 0.038
+
+
+def test_whole_property_sales(spark):
+    """Each sale is kept or refused with all its lots."""
+    day, next_day = dt.date(2023, 5, 1), dt.date(2023, 5, 2)
+
+    def lot(sale, kind, area, price=300_000.0, date=day, parcel="a"):
+        return (sale, date, "1", "Vente", price, 1, "road", "75001", "75101", "Town", "75", parcel, kind, area, 3, None, 2.3, 48.8)
+
+    lots = [
+        lot("two homes", "Appartement", 60.0), lot("two homes", "Appartement", 60.0), lot("two homes", "Maison", 40.0),  # one copy
+        lot("two homes", "Dépendance", None), lot("two homes", None, None, price=None),
+        lot("shop too", "Appartement", 60.0), lot("shop too", "Local commercial", 50.0),
+        lot("no area", "Maison", 100.0), lot("no area", "Maison", 0.0),
+        lot("NaN area", "Maison", 100.0), lot("NaN area", "Maison", float("nan")),
+        lot("two prices", "Maison", 100.0), lot("two prices", "Maison", 50.0, price=310_000.0),
+        lot("two days", "Maison", 100.0), lot("two days", "Maison", 50.0, date=next_day),
+        lot("land", None, None), lot("too cheap", "Maison", 400.0), lot("tie", "Maison", 80.0, price=200_040.0),
+    ]
+    found = sales.property_sale_totals(spark.createDataFrame(lots, PROPERTY_SALES))
+    assert sorted(rows(found)) == [("tie", day, 1, 1, 80.0, 200_040.0, 2501.0), ("two homes", day, 4, 2, 100.0, 300_000.0, 3000.0)]
+
+
+def test_collisions_and_map_cells(spark):
+    def sheet(number, lat, lon, dep="75"):
+        return (number, 1, 1, 2023, "10:00", 1, dep, "75101", 1, 1, 1, 1, None, lat, lon)
+
+    accidents_table = spark.createDataFrame(
+        [sheet(1, "48,8500000", "-0,0500000"), sheet(2, " 48,8999999 ", "-0,0000001"), sheet(3, "0,0000000", "0,0000000"),
+         sheet(4, "", "2,3"), sheet(5, "48,9000000", "0,0000000")],
+        ACCIDENTS,
+    )
+    def vehicle(number, name, kind):
+        return (number, name, "A01", 1, kind, 0, 0, 0, 0, 0)
+
+    vehicles = spark.createDataFrame(
+        [vehicle(1, "a", 7), vehicle(1, "b", 2), vehicle(2, "c", 7), vehicle(2, "d", 7), vehicle(3, "e", 7),
+         *[vehicle(4, x, 7) for x in "fgh"], vehicle(9, "i", 7), vehicle(9, "j", 7)],
+        ACCIDENT_VEHICLES,
+    )
+    def person(number, name, car, role, harm):
+        return (number, name, car, "A01", 1, role, harm, 1, 1980, 1, 1, 1, "1", 1)
+
+    people = spark.createDataFrame(
+        [person(1, "p", "a", 1, 2), person(1, "q", "a", 2, 3), person(1, "r", "a", 3, 2), person(2, "s", "c", 1, 1), person(8, "t", "x", 1, 2)],
+        ACCIDENT_USERS,
+    )
+    assert sorted(rows(accidents.collision_victims_by_vehicle(accidents_table, vehicles, people))) == [
+        (2, 7, 1, 0, 0, 0), (7, 2, 1, 2, 1, 1), (7, 7, 2, 1, 0, 0),
+    ]
+    cells = sorted(rows(accidents.accident_map_cells(accidents_table, people)), key=str)
+    assert cells == [("75", 488, -1, 2, 2, 1), ("75", 489, 0, 1, 0, 0), ("75", None, None, 2, 0, 0)]
+
+
+def test_spells_without_bikes(spark):
+    at = lambda minute, day=4: dt.datetime(2024, 3, day, 6, minute, tzinfo=dt.timezone.utc)
+    reports = [
+        (1, at(0), 0, 1), (1, at(5), 0, 1), (1, at(10), 3, 1), (1, at(20), 0, 1), (1, at(20), 2, 1),  # two snapshots disagree
+        (1, at(30, 5), 0, 1), (1, at(40, 5), 0, 0), (1, at(50, 5), 4, 1), (1, at(55, 5), 0, 1),
+        (2, at(0), 0, 1), (3, at(0), 1, 1), (4, None, 0, 1), (4, at(0), None, 1),
+    ]
+    schema = "station_id long, reported_at timestamp, bikes long, is_installed long"
+    known = spark.createDataFrame([(1, "One")], "station_id long, name string")
+    want = [
+        (1, at(0), "One", at(10), 2, 600), (1, at(20), "One", at(50, 5), 2, 88_200), (1, at(55, 5), "One", None, 1, None),
+        (2, at(0), None, None, 1, None),
+    ]
+    want = [tuple(v.replace(tzinfo=None) if isinstance(v, dt.datetime) else v for v in row) for row in want]
+    for order in (reports, reports[::-1] + reports[:4]):  # late and repeated snapshots change nothing
+        found = stations.empty_spells(stations.station_series(spark.createDataFrame(order, schema)), known)
+        as_utc = found.withColumns({c: found[c].cast("timestamp_ntz") for c in ("started_at", "ended_at")})
+        assert sorted(rows(as_utc)) == want
