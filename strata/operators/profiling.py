@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,29 @@ def summarize_columns(df: DataFrame, columns: Sequence[str], accuracy: int = 100
     return _profile(df, columns, accuracy)
 
 
+def quartile_fences(df: DataFrame, keys: Sequence[str], value: str, factor: float = 1.5) -> DataFrame:
+    """``low_fence`` and ``high_fence`` of each group: ``factor`` interquartile ranges beyond the quartiles.
+
+    Quartiles are exact, with linear interpolation between the closest ranks.  They are read off
+    the running counts of each group's distinct values, which are counted before the shuffle, so a
+    group's size does not matter, only how many values it has.  Null values are ignored.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("n"))
+    by_value = Window.partitionBy(*keys).orderBy(value)
+    ranked = counts.withColumns({"upto": F.sum("n").over(by_value), "last": F.sum("n").over(Window.partitionBy(*keys)) - 1})
+    ends = [(q, end) for q in (0.25, 0.75) for end in ("floor", "ceil")]
+    marks = [
+        F.max(F.expr(f"CASE WHEN {end}(last * {q!r}D) BETWEEN upto - n AND upto - 1 THEN CAST(`{value}` AS DOUBLE) END")).alias(f"{end}{i // 2}")
+        for i, (q, end) in enumerate(ends)
+    ]
+    quartiles = ranked.groupBy(*keys).agg(F.first("last").alias("last"), *marks).selectExpr(
+        *[f"`{k}`" for k in keys], *[f"floor{i} + (last * {q!r}D) % 1 * (ceil{i} - floor{i}) AS q{i}" for i, q in enumerate((0.25, 0.75))]
+    )
+    return quartiles.selectExpr(
+        *[f"`{k}`" for k in keys], f"q0 - {factor!r}D * (q1 - q0) AS low_fence", f"q1 + {factor!r}D * (q1 - q0) AS high_fence"
+    )
+
+
 class ReconciliationError(RuntimeError):
     """Raised when row counts differ between a table and its written copy."""
 

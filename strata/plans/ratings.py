@@ -522,6 +522,53 @@ def clean_movies_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_movies(read_movies(spark, tables_dir))
 
 
+#: Length of a retention period: 30 days.
+PERIOD_SECONDS = 30 * DAY_SECONDS
+
+
+def user_retention(ratings: DataFrame) -> DataFrame:
+    """How many users still rate films in each 30-day period after their first rating, by the year
+    they joined (``cohort_year``).
+
+    Only periods that had ended by the latest rating count, so recent users are not taken for lost:
+    ``n_users`` are those who could have rated in the whole period and ``n_active`` those who did.
+    ``ratings`` are clean and read more than once.
+    """
+    latest = ratings.agg(F.max("timestamp").alias("latest"))
+    users = ratings.groupBy("userId").agg(F.min("timestamp").alias("first")).join(F.broadcast(latest)).select(
+        "userId", "first", F.expr(f"{RATING_YEAR.replace('`timestamp`', 'first')}").alias("cohort_year"),
+        F.expr(f"(latest - first) div {PERIOD_SECONDS}").alias("observed"),
+    )
+    period = F.expr(f"(`timestamp` - first) div {PERIOD_SECONDS}").alias("period")
+    active = ratings.select("userId", "timestamp").join(users, "userId").select("cohort_year", "userId", "observed", period).where("period < observed")
+    active = active.distinct().groupBy("cohort_year", "period").agg(F.count(F.lit(1)).alias("n_active"), F.lit(0).cast("long").alias("n"))
+    # a user is observed in every period up to their last whole one
+    last = users.where("observed > 0").groupBy("cohort_year", (F.col("observed") - 1).alias("period")).agg(
+        F.lit(None).cast("long").alias("n_active"), F.count(F.lit(1)).alias("n")
+    )
+    from_last = Window.partitionBy("cohort_year").orderBy(F.col("period").desc())
+    counted = active.unionByName(last).withColumn("n_users", F.sum("n").over(from_last)).where("n_active IS NOT NULL")
+    return counted.select("cohort_year", "period", "n_users", "n_active", (F.col("n_active") / F.col("n_users")).alias("retention"))
+
+
+USER_RETENTION_SQL = f"""
+WITH r AS ({CLEAN_RATINGS_SQL}),
+u AS (SELECT userId, min("timestamp") AS first, arg_min(rating_year, "timestamp") AS cohort_year,
+             (max(latest) - min("timestamp")) // 2592000 AS observed
+      FROM r, (SELECT max("timestamp") AS latest FROM r) GROUP BY userId),
+a AS (SELECT DISTINCT cohort_year, userId, ("timestamp" - first) // 2592000 AS period FROM r JOIN u USING (userId)
+      WHERE ("timestamp" - first) // 2592000 < observed),
+n AS (SELECT cohort_year, period, count(*) AS n_active FROM a GROUP BY 1, 2)
+SELECT n.cohort_year, n.period, count(*) AS n_users, n.n_active, n.n_active / count(*) AS retention
+FROM n JOIN u ON u.cohort_year = n.cohort_year AND u.observed > n.period
+GROUP BY n.cohort_year, n.period, n.n_active
+"""
+
+
+def user_retention_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return user_retention(clean_ratings_once(spark, tables_dir))
+
+
 def clean_ratings_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean ratings written once as Parquet to the session's shared folder, for jobs that read
     their input more than once (rows and per-bucket totals, several aggregates, a model

@@ -22,6 +22,7 @@ from strata.functions.numeric import (
 )
 from strata.functions.temporal import duration_seconds, month_start, wallclock_date
 from strata.operators.cleaning import fill_nulls, filter_period
+from strata.operators.profiling import quartile_fences
 from strata.operators.relational import join_lookup, join_sort_merge, rows_at_max, top_k
 from strata.operators.windows import top_n_per_group
 from strata.plans import oracle_sql as q
@@ -392,12 +393,11 @@ BOROUGH_REVENUE_SHUFFLE_JOIN_SQL = BOROUGH_REVENUE_SQL
 
 def zone_revenue_share(raw: DataFrame, zones: DataFrame) -> DataFrame:
     """Each known pickup zone's trips and revenue with its percent share of its borough's
-    revenue (3 dp, exact on cents).  Borough totals come from a grouped aggregate of the
-    per-zone rows joined back, not from a window over all trips."""
+    revenue (3 dp, exact on cents).  Borough totals are taken over the per-zone rows, so the trips
+    are read once."""
     totals = zone_totals(raw)
     named = join_lookup(totals, zones.select("LocationID", "Borough", "Zone"), "PULocationID", "LocationID", how="inner")
-    borough = named.groupBy("Borough").agg(F.sum("revenue_cents").alias("borough_cents"))
-    shared = named.join(borough, "Borough", "inner")
+    shared = named.where("Borough IS NOT NULL").withColumn("borough_cents", F.sum("revenue_cents").over(Window.partitionBy("Borough")))
     return shared.select(
         F.col("LocationID").alias("PULocationID"), "Borough", "Zone", "n_trips", _revenue().alias("revenue"),
         half_away_ratio("revenue_cents * 100", "borough_cents", 3).alias("share_pct"),
@@ -837,6 +837,43 @@ def fare_anomalies_from_tables(spark: SparkSession, tables_dir: str, f: float =
     return fare_anomalies(clean_from_tables(spark, tables_dir), f)
 
 
+# ------------------------------------------------------------------ duration outliers
+
+
+def trip_duration_outliers(enriched: DataFrame, f: float = 1.5) -> DataFrame:
+    """Trips that took far longer or shorter than others of their pickup zone and distance class.
+
+    Durations are whole seconds and not cleaned first: impossible ones are meter errors, which the
+    fares may not show.  A trip is an outlier strictly outside the ``f`` interquartile fences of
+    its group; copies of a trip are judged, and returned, as often as they occur.
+    """
+    timed = enriched.where("distance_km > 0 AND NOT isnan(distance_km)").withColumn(
+        "duration_s", duration_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime")
+    )
+    group = ["PULocationID", "distance_class"]
+    fences = quartile_fences(timed, group, "duration_s", f)
+    side = F.when(F.col("duration_s") < F.col("low_fence"), "low").when(F.col("duration_s") > F.col("high_fence"), "high")
+    return timed.join(fences, group).withColumn("side", side).where("side IS NOT NULL").select(
+        *group, "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "duration_s",
+        F.col("low_fence").alias("low_fence_s"), F.col("high_fence").alias("high_fence_s"), "side",
+    )
+
+
+def trip_duration_outliers_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trip_duration_outliers(enrich_trips(_raw(spark, tables_dir)))
+
+
+TRIP_DURATION_OUTLIERS_SQL = f"""
+WITH t AS (SELECT *, CAST({_secs_sql()} AS BIGINT) AS duration_s FROM ({ENRICH_TRIPS_SQL}) WHERE distance_km > 0 AND NOT isnan(distance_km)),
+g AS (SELECT PULocationID, distance_class, quantile_cont(CAST(duration_s AS DOUBLE), 0.25) AS q1,
+             quantile_cont(CAST(duration_s AS DOUBLE), 0.75) AS q3 FROM t GROUP BY 1, 2),
+f AS (SELECT PULocationID, distance_class, q1 - 1.5 * (q3 - q1) AS low_fence_s, q3 + 1.5 * (q3 - q1) AS high_fence_s FROM g)
+SELECT PULocationID, distance_class, tpep_pickup_datetime, tpep_dropoff_datetime, trip_distance, duration_s, low_fence_s, high_fence_s,
+       CASE WHEN duration_s < low_fence_s THEN 'low' ELSE 'high' END AS side
+FROM t JOIN f USING (PULocationID, distance_class) WHERE duration_s < low_fence_s OR duration_s > high_fence_s
+"""
+
+
 # ------------------------------------------------------------------ file round trips
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -167,14 +167,11 @@ def sink_resized(df: DataFrame, path: str, n_files: int, mode: str = "overwrite"
     Rows are numbered across partitions and dealt in turn, which takes a count per partition
     first; a plain ``repartition`` starts anywhere in each partition and can leave gaps."""
     numbered = df.withColumn("__part", F.spark_partition_id()).withColumn("__row", F.monotonically_increasing_id())
-    counts = numbered.groupBy("__part").count().collect()  # one row per partition
-    before, total = {}, 0
-    for part, n in sorted(map(tuple, counts)):
-        before[part], total = total, total + n
-    offsets = F.create_map(*[F.lit(x) for pair in before.items() for x in pair]) if before else None
-    first = F.coalesce(F.element_at(offsets, F.col("__part")), F.lit(0)) if before else F.lit(0)
-    turn = (first + F.col("__row").bitwiseAND((1 << 33) - 1)) % n_files
-    numbered.repartitionById(n_files, turn.cast("int")).drop("__part", "__row").write.mode(mode).parquet(path)
+    counts = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    first = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__first"))
+    turn = (F.col("__first") + F.col("__row").bitwiseAND((1 << 33) - 1)) % n_files
+    dealt = numbered.join(F.broadcast(first), "__part").repartitionById(n_files, turn.cast("int"))  # one row per partition
+    dealt.select(*df.columns).write.mode(mode).parquet(path)
 
 
 def sink_text(df: DataFrame, path: str, column: str = "value", mode: str = "overwrite") -> None:

@@ -33,20 +33,31 @@ def _commit_root(table_root: str) -> str:
     return f"{table_root.rstrip('/')}/{_COMMITS}"
 
 
-def _latest_commit(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
-    """(version, data folder) of the highest committed version, or None."""
+_COMMIT = "version long, folder string, source string, batch long"
+
+
+def _commits(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The commit records of a table, or None if it was never written."""
     try:
-        commits = (
-            spark.read.schema("version long, folder string")
-            .option("recursiveFileLookup", True)
-            .json(_commit_root(table_root))
-        )
+        return spark.read.schema(_COMMIT).option("recursiveFileLookup", True).json(_commit_root(table_root))
     except AnalysisException:
         return None
-    latest = commits.orderBy(F.col("version").desc()).limit(1).collect()
+
+
+def _latest_commit(spark: SparkSession, table_root: str) -> tuple[int, str] | None:
+    """(version, data folder) of the highest committed version, or None."""
+    commits = _commits(spark, table_root)
+    latest = [] if commits is None else commits.orderBy(F.col("version").desc()).limit(1).collect()
     return (int(latest[0].version), latest[0].folder) if latest else None
 
 
+def merged_batch(spark: SparkSession, table_root: str, source: str) -> int:
+    """The last micro-batch of the stream ``source`` that a version holds, or -1."""
+    commits = _commits(spark, table_root)
+    last = None if commits is None else commits.where(F.col("source") == source).agg(F.max("batch")).first()[0]
+    return -1 if last is None else last
+
+
 def current_version(spark: SparkSession, table_root: str) -> int | None:
     """Number of the published version, or None for a table never written."""
     latest = _latest_commit(spark, table_root)
@@ -61,8 +72,11 @@ def read_versioned(spark: SparkSession, table_root: str) -> DataFrame:
     return spark.read.parquet(f"{table_root.rstrip('/')}/{latest[1]}")
 
 
-def publish_version(spark: SparkSession, df: DataFrame, table_root: str, base: int | None = None) -> int:
-    """Write ``df`` as the version after ``base`` (default: the current one), then commit it.
+def publish_version(
+    spark: SparkSession, df: DataFrame, table_root: str, base: int | None = None, source: str | None = None, batch: int | None = None
+) -> int:
+    """Write ``df`` as the version after ``base`` (default: the current one), then commit it.  The
+    commit record may name the stream (``source``) and micro-batch that the version adds.
 
     Raises :class:`WriteConflict` if another version was committed since ``base``, so a
     change made from an old version never replaces a newer one.  The check and the commit
@@ -74,7 +88,7 @@ def publish_version(spark: SparkSession, df: DataFrame, table_root: str, base: i
     df.write.mode("error").parquet(f"{root}/{folder}")
     if (current_version(spark, root) or 0) != base:
         raise WriteConflict(f"version {v} was committed by another writer")
-    commit = spark.createDataFrame([(v, folder)], "version long, folder string")
+    commit = spark.createDataFrame([(v, folder, source, batch)], _COMMIT)
     commit.coalesce(1).write.mode("error").json(f"{_commit_root(root)}/{v:010d}")
     return v
 

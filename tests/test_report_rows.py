@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from strata.plans import accidents, sales, stations, trip_sql, trips
+from strata.plans import accidents, ratings, sales, stations, trip_sql, trips
 from strata.plans.tables import ACCIDENT_USERS, ACCIDENT_VEHICLES, ACCIDENTS, PROPERTY_SALES, TRIPS, ZONES
 
 WEDNESDAY, SATURDAY = dt.datetime(2024, 1, 10, 8), dt.datetime(2024, 2, 3, 23)
@@ -187,3 +187,38 @@ def test_spells_without_bikes(spark):
         found = stations.empty_spells(stations.station_series(spark.createDataFrame(order, schema)), known)
         as_utc = found.withColumns({c: found[c].cast("timestamp_ntz") for c in ("started_at", "ended_at")})
         assert sorted(rows(as_utc)) == want
+
+
+def test_changing_status_feed(spark):
+    lines = [
+        '{"last_updated": 1, "data": {"stations": [{"station_id": 7, "num_bikes_available": 3, "battery": {"percent": 5}, "tags": ["a"]}]}}',
+        '{"last_updated": 2, "data": {"stations": [{"station_id": 8, "num_bikes_available": "many", "is_installed": null}, {}]}}',
+        '{"last_updated": 3, "data": {"stations": []}}', '{"last_updated": 4}', "not JSON", None,
+    ]
+    found = stations.flatten_changing_feed(spark.createDataFrame([(x,) for x in lines], "value string"))
+    some = found.select("last_updated", "station_id", "num_bikes_available", "is_installed", "other")
+    assert sorted(rows(some), key=str) == [
+        (1, 7, 3, None, {"battery": '{"percent":5}', "tags": '["a"]'}), (2, 8, None, None, {}), (2, None, None, None, {}),
+    ]
+
+
+def test_user_retention(spark):
+    month = 2_592_000
+    ratings_table = spark.createDataFrame(
+        [(1, 0), (1, 5), (1, month), (1, 3 * month), (2, 10), (2, 2 * month + 10), (3, 3 * month - 1)], "userId long, timestamp long"
+    )
+    # the third user's first period has not ended by the latest rating, nor has the last one of the others
+    assert sorted(rows(ratings.user_retention(ratings_table))) == [(1970, 0, 2, 2, 1.0), (1970, 1, 2, 1, 0.5)]
+
+
+def test_duration_outliers(spark):
+    usual = [trip(WEDNESDAY, seconds, 1, 2, 20.0, 1.0) for seconds in (600, 620, 640, 660)]
+    odd = [trip(WEDNESDAY, seconds, 1, 2, 20.0, 1.0) for seconds in (-60, 9000, 9000)]
+    found = trips.trip_duration_outliers(trips.enrich_trips(spark.createDataFrame(usual + odd + [trip(SATURDAY, 0, 3, 1, 7.0, 0.0)], TRIPS)))
+    # durations -60, 600, 620, 640, 660, 9000, 9000: quartiles 610 and 4830
+    assert sorted((r.duration_s, r.low_fence_s, r.high_fence_s, r.side) for r in found.collect()) == []
+    # with the usual trips three times they are 610 and 660
+    found = trips.trip_duration_outliers(trips.enrich_trips(spark.createDataFrame(usual * 3 + odd, TRIPS)))
+    assert sorted((r.duration_s, r.low_fence_s, r.high_fence_s, r.side) for r in found.collect()) == [
+        (-60, 535.0, 735.0, "low"), (9000, 535.0, 735.0, "high"), (9000, 535.0, 735.0, "high"),
+    ]
