@@ -15,7 +15,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 ORDERS = (1, 2, 3)
 BITS = 16
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and other characters of words (such as fractions) that have to be told from them.
+WORD_CHARACTER = re.compile(r"[^\W\d_]")
 
 
 class LanguageModel(NamedTuple):
@@ -26,6 +27,10 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
+def has_letter(text: str | None) -> bool:
+    return any(m[0].isalpha() for m in WORD_CHARACTER.finditer(text or ""))
+
+
 def _slices(texts: list[str | None], most: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """Cut a list of texts into ranges of about ``most`` characters, at least one text each."""
     begin = size = 0
@@ -114,7 +119,7 @@ def classify(texts: list[str | None], model: LanguageModel) -> tuple[list[str],
                 logs[known, k] += np.add.reduceat(each, starts[known], dtype=np.float64)
         best = logs.argmax(axis=1)
         posterior = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-        written = np.array([bool(t and LETTER.search(t)) for t in part])
+        written = np.array([has_letter(t) for t in part])
         names += [model.names[i] if w else UNKNOWN for i, w in zip(best, written)]
         scores.append(np.where(written, posterior, 0.0))
     return names, np.concatenate(scores) if scores else np.zeros(0)

@@ -9,6 +9,7 @@ letter or digit keeps its value. Given names are permuted within a list of names
 from __future__ import annotations
 
 import re
+import secrets
 from functools import lru_cache
 from hashlib import blake2b
 from math import isqrt
@@ -247,14 +248,19 @@ def surrogate_collisions(docs: DataFrame, key: bytes) -> int:
     return pairs.groupBy("new").count().where("count > 1").count()
 
 
-def replace_personal_data(docs: DataFrame, key: str, tries: int = 5) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str | None = None, entities: str = "entities", tries: int = 5) -> DataFrame:
     """Replace personal data in ``text`` and add ``entities`` (kind, begin, end, surrogate).
 
+    Whoever has ``key`` can turn surrogates back into what they stand for. Without one, a random key
+    is drawn that is never stored, so that nobody can; pass one, from where secrets are kept, only if
+    several runs have to give the same surrogates.
+
     All columns and rows stay; positions are those in the new text. Before that, all entities of
     the corpus are checked for collisions; a key that has some is replaced by one derived from
-    it. Null and empty texts have no entities. An existing ``entities`` column is replaced.
+    it. Null and empty texts have no entities. ``entities`` names the new column, which replaces
+    one of that name.
     """
-    docs = docs.drop("entities")
+    docs, key = docs.drop(entities), key or secrets.token_hex(32)
     keys = (blake2b(f"{key} {i}".encode(), digest_size=32).digest() for i in range(tries))
     chosen = next((k for k in keys if not surrogate_collisions(docs, k)), None)
     if chosen is None:
@@ -262,7 +268,7 @@ def replace_personal_data(docs: DataFrame, key: str, tries: int = 5) -> DataFram
 
     def run(batches):
         for batch in batches:
-            texts, entities = [], []
+            texts, replaced = [], []
             for text in batch["text"].to_pylist():
                 parts, own, last, size = [], [], 0, 0
                 for a, b, kind in find_entities(text):
@@ -272,17 +278,17 @@ def replace_personal_data(docs: DataFrame, key: str, tries: int = 5) -> DataFram
                     own.append({"kind": kind, "begin": size - len(new), "end": size, "surrogate": new})
                     last = b
                 texts.append("".join([*parts, text[last:]]) if own else text)
-                entities.append(own)
+                replaced.append(own)
             at = batch.schema.get_field_index("text")
-            columns = [*batch.columns, pa.array(entities, found)]
+            columns = [*batch.columns, pa.array(replaced, found)]
             columns[at] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "entities"])
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, entities])
 
     found = pa.list_(pa.struct([("kind", pa.string()), ("begin", pa.int32()), ("end", pa.int32()), ("surrogate", pa.string())]))
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField("entities", ENTITIES)]))
+    return docs.mapInArrow(run, StructType([*docs.schema, StructField(entities, ENTITIES)]))
 
 
 def documents_with_surrogates(spark, tables_dir: str) -> DataFrame:
     """All documents with their personal data replaced, and what was replaced where."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return replace_personal_data(docs.select("doc_id", "text"), key="strata")
+    return replace_personal_data(docs.select("doc_id", "text"))

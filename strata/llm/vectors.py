@@ -11,6 +11,8 @@ from strata.llm.components import connected_components, materialize
 from strata.llm.smallworld import SmallWorld
 
 QUERY_SHARDS = 8
+#: An audit compares queries with all rows until it has seen so many links, or has tried so many queries.
+AUDIT_LINKS, AUDIT_QUERIES = 200, 2048
 
 
 def _forest(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,14 +30,18 @@ def _forest(a: np.ndarray, b: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
         label = new
 
 
-def _search(vectors: np.ndarray, members: np.ndarray, queries: np.ndarray, copies: np.ndarray, cosine: float, recall: float):
-    """Links between query and member rows: linked copies of each query, and connecting links."""
+def _search(vectors: np.ndarray, ids: np.ndarray, members: np.ndarray, queries: np.ndarray, copies: np.ndarray, cosine: float, recall: float):
+    """Links between query and member rows of different ids: linked copies of each query, and connecting links."""
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     index, width = SmallWorld(unit[members]), 32
-    audited = np.random.default_rng(3).permutation(len(queries))[:64]
-    truth = (unit[queries[audited]] @ unit[members].T >= cosine).sum()
-    while width < len(members):
-        found = sum(len(m) for _, m in index.within(unit[queries[audited]], cosine - 1e-5, width))
+    order, tried, truth = queries[np.random.default_rng(3).permutation(len(queries))[:AUDIT_QUERIES]], 0, 0
+    while tried < len(order) and truth < AUDIT_LINKS:
+        some = order[tried : tried + 64]
+        truth += ((unit[some] @ unit[members].T >= cosine) & (ids[some][:, None] != ids[members])).sum()
+        tried += 64
+    audited = order[:tried]
+    while truth and width < len(members):
+        found = sum((ids[audited[q]] != ids[members[m]]).sum() for q, m in index.within(unit[audited], cosine - 1e-5, width))
         if found >= recall * truth:
             break
         width *= 2
@@ -44,7 +50,7 @@ def _search(vectors: np.ndarray, members: np.ndarray, queries: np.ndarray, copie
         q, m = queries[q], members[m]
         for i in range(0, len(q), 1 << 16):
             left, right = q[i : i + (1 << 16)], m[i : i + (1 << 16)]
-            exact = np.einsum("nd,nd->n", unit[left], unit[right]) >= cosine
+            exact = (np.einsum("nd,nd->n", unit[left], unit[right]) >= cosine) & (ids[left] != ids[right])
             left, right = left[exact], right[exact]
             np.add.at(linked, left, copies[right])
             a, b = _forest(np.append(a, left), np.append(b, right), len(vectors))
@@ -91,8 +97,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, shard_rows: int = 819
         if not member.any() or member.all():
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64()), "linked": pa.array([], pa.int64())})
         queries = np.flatnonzero(~member)
-        linked, a, b = _search(values, np.flatnonzero(member), queries, np.asarray(table["copies"]), cosine, recall)
-        # a vector that is both query and member joins its two rows
+        linked, a, b = _search(values, ids, np.flatnonzero(member), queries, np.asarray(table["copies"]), cosine, recall)
+        # ids name both rows of a vector that is query and member
         return pa.table(
             {
                 "a": np.concatenate([ids[queries], ids[a]]),
@@ -108,7 +114,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.98, shard_rows: int = 819
     linked = found.groupBy(F.col("a").alias("id")).agg(F.sum("linked").alias("linked"))
     answers = (
         distinct.join(linked, "id").join(components.withColumnRenamed("node", "id"), "id", "left")
-        .select(*same, (F.col("linked") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        .select(*same, (F.col("linked") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     )
     return (
         rows.join(answers, same, "left")
