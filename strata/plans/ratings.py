@@ -534,8 +534,8 @@ def user_retention(ratings: DataFrame) -> DataFrame:
     ``n_users`` are those who could have rated in the whole period and ``n_active`` those who did.
     ``ratings`` are clean and read more than once.
     """
-    latest = ratings.agg(F.max("timestamp").alias("latest"))
-    users = ratings.groupBy("userId").agg(F.min("timestamp").alias("first")).join(F.broadcast(latest)).select(
+    latest = ratings.agg(F.max("timestamp")).scalar()
+    users = ratings.groupBy("userId").agg(F.min("timestamp").alias("first")).withColumn("latest", latest).select(
         "userId", "first", F.expr(f"{RATING_YEAR.replace('`timestamp`', 'first')}").alias("cohort_year"),
         F.expr(f"(latest - first) div {PERIOD_SECONDS}").alias("observed"),
     )

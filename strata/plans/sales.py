@@ -12,9 +12,11 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from strata.functions.numeric import half_away_ratio, round_half_away, scaled_long, scaled_long_sql, scaled_to_double
 from strata.functions.temporal import month_start
+from strata.operators.nearby import pairs_within
 from strata.operators.profiling import reconcile_counts
 from strata.plans import oracle_sql as q
 from strata.plans.tables import read_table
+from strata.runtime import new_folder
 from strata.sources.files import scan_csv_by_header, scan_partitioned, sink_partitioned
 
 #: The two property types analysed: flats and houses.
@@ -159,10 +161,14 @@ FROM w ORDER BY month
 # ------------------------------------------------------------------ whole sales
 
 
+_HOME = ["type_local", "longitude", "latitude"]
 #: What may be sold along with a home without spoiling its price: outbuildings, and land (no type).
 OUTBUILDING = "Dépendance"
 
 
+_SALE_TOTALS = ["id_mutation", "date_mutation", "n_lots", "n_homes", "home_area", "price", "price_m2"]
+
+
 def property_sale_totals(raw: DataFrame) -> DataFrame:
     """Whole sales of homes: the lots of each ``id_mutation`` together, their price counted once.
 
@@ -172,6 +178,11 @@ def property_sale_totals(raw: DataFrame) -> DataFrame:
     homes' surface and must lie within the plausible bounds.  Exact copies of a lot count
     once, and NaN counts as null.  A sale is judged by sums over its lots, never by listing them.
     """
+    return _whole_sales(raw).select(*_SALE_TOTALS)
+
+
+def _whole_sales(raw: DataFrame) -> DataFrame:
+    """The kept sales, with the type and place of their home where there is just one."""
     doubles = [f.name for f in raw.schema.fields if isinstance(f.dataType, DoubleType)]
     lots = raw.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in doubles}).dropDuplicates()
     is_home = F.col("type_local").isin(HOUSING_TYPES)
@@ -185,13 +196,14 @@ def property_sale_totals(raw: DataFrame) -> DataFrame:
         F.sum(F.when(is_home, scaled_long("surface_reelle_bati", 2))).alias("area_units"),
         F.min("valeur_fonciere").alias("price"),
         F.max("valeur_fonciere").alias("highest_price"),
+        *[F.max(F.when(is_home, F.col(c))).alias(c) for c in _HOME],
     )
     whole = sales.where("date_mutation = last_date AND price = highest_price AND price > 0 AND n_homes > 0 AND n_fitting = n_lots")
     low, high = PRICE_M2_BOUNDS
     price_units = f"({scaled_long_sql('price', 2)})"
     return whole.select(
         "id_mutation", "date_mutation", "n_lots", "n_homes", scaled_to_double("area_units", 2).alias("home_area"), "price",
-        half_away_ratio(price_units, "area_units", 0).alias("price_m2"),
+        half_away_ratio(price_units, "area_units", 0).alias("price_m2"), *_HOME,
     ).where(F.col("price_m2").between(low, high))
 
 
@@ -211,6 +223,46 @@ WHERE price_m2 BETWEEN 1000 AND 50000
 """
 
 
+def comparable_home_sales(raw: DataFrame, metres: float = 1000, days: int = 365) -> DataFrame:
+    """The price of each home sold, beside the median of similar homes sold nearby in the year before.
+
+    Homes are whole sales of a single home whose place is known.  Comparables are of the same type,
+    at most ``metres`` away, and sold 1 to ``days`` days earlier; a home without any stays, with nulls.
+    Medians are exact: prices per square metre are whole numbers, which are counted, not listed.
+    """
+    homes = _whole_sales(raw).where("n_homes = 1 AND longitude IS NOT NULL AND latitude IS NOT NULL").select(
+        "id_mutation", "date_mutation", "price_m2", *_HOME
+    )
+    others = homes.select(*[F.col(c).alias(f"other_{c}") for c in homes.columns])
+    alike = [F.expr("type_local = other_type_local"), F.expr(f"datediff(date_mutation, other_date_mutation) BETWEEN 1 AND {days}")]
+    near = pairs_within(homes, others, ["latitude", "longitude", "other_latitude", "other_longitude"], metres, alike)
+    expected = near.groupBy("id_mutation").agg(F.count(F.lit(1)).alias("n"), F.median("other_price_m2").alias("expected_price_m2"))
+    return homes.join(expected, "id_mutation", "left").select(
+        "id_mutation", "date_mutation", "type_local", "price_m2", F.coalesce("n", F.lit(0)).alias("n_comparables"), "expected_price_m2",
+        F.expr("100 * (price_m2 - expected_price_m2) / expected_price_m2").alias("difference_pct"),
+    )
+
+
+COMPARABLE_HOME_SALES_SQL = f"""
+WITH h AS (SELECT s.*, type_local, radians(latitude) AS y, radians(longitude) AS x
+           FROM ({PROPERTY_SALE_TOTALS_SQL}) s
+           JOIN (SELECT DISTINCT id_mutation, type_local, latitude, longitude FROM property_sales
+                 WHERE type_local IN ('Appartement', 'Maison')) USING (id_mutation)
+           WHERE n_homes = 1 AND NOT isnan(latitude) AND NOT isnan(longitude)),
+p AS (SELECT a.id_mutation, b.price_m2 FROM h a JOIN h b ON a.type_local = b.type_local
+      AND a.date_mutation - b.date_mutation BETWEEN 1 AND 365
+      AND 2 * 6371000 * asin(sqrt(power(sin((a.y - b.y) / 2), 2) + cos(a.y) * cos(b.y) * power(sin((a.x - b.x) / 2), 2))) <= 1000),
+m AS (SELECT id_mutation, count(*) AS n, median(price_m2) AS e FROM p GROUP BY 1)
+SELECT id_mutation, date_mutation, type_local, price_m2, coalesce(n, 0) AS n_comparables, e AS expected_price_m2,
+       100 * (price_m2 - e) / e AS difference_pct
+FROM h LEFT JOIN m USING (id_mutation)
+"""
+
+
+def comparable_home_sales_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comparable_home_sales(read_sales(spark, tables_dir))
+
+
 def property_sale_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return property_sale_totals(read_sales(spark, tables_dir))
 
@@ -226,7 +278,10 @@ def ingest_sales_csv(
     partition columns restored -> sales per month.  Fails if any month's count differs
     between the rows written and the rows read back."""
     raw = scan_csv_by_header(spark, csv_path, SALES_SCHEMA, sep=sep, encoding=encoding)
-    clean = clean_property_sales(raw).withColumn("sale_year", F.year("date_mutation").cast("int"))
+    cleaned = clean_property_sales(raw).withColumn("sale_year", F.year("date_mutation").cast("int"))
+    staged = new_folder(spark, "clean-sales")  # written and counted from here, so the CSV is parsed once
+    cleaned.write.parquet(staged)
+    clean = spark.read.schema(cleaned.schema).parquet(staged)
     sink_partitioned(clean, out_dir, ["sale_year", "sale_month"])
     reread = scan_partitioned(spark, out_dir)
     reconcile_counts(clean, reread, ["sale_year", "sale_month"])

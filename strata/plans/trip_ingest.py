@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.numeric import scaled_long, scaled_to_double
@@ -155,6 +155,47 @@ def read_zone_days(spark: SparkSession, gold_dir: str) -> DataFrame:
     return spark.read.parquet(gold_dir).drop(*_GOLD_PARTITION)
 
 
+# ------------------------------------------------------------------ demand forecast
+
+
+#: Trips at one hour of the week from which a zone's own habit counts as much as the common one.
+PRIOR_TRIPS = 100.0
+
+
+def zone_demand_forecast(silver: DataFrame, week: str = "2024-03-25") -> DataFrame:
+    """How many trips each zone will see in each hour of a week, beside those that came.
+
+    Only trips picked up before the week (a date) count.  A zone's forecast for an hour of the week is
+    its usual number of trips an hour, shaped like the week of all zones together, and drawn
+    towards what the zone itself saw at that hour as far as it has trips to show a habit of its own:
+    with a rate of r trips over w weeks, by w r / (w r + PRIOR_TRIPS).  All counts are sums
+    by zone and hour of the week, of which there are 168.
+    """
+    hours, start = 168, f"unix_timestamp(timestamp_ntz '{week}')"
+    hour = F.expr(f"CAST(floor((unix_timestamp(tpep_pickup_datetime) - {start}) / 3600) AS BIGINT)")
+    counted = silver.groupBy("PULocationID", hour.alias("hour")).agg(F.count(F.lit(1)).alias("n")).where(f"hour < {hours}")
+    past = counted.where("hour < 0").withColumn("slot", F.expr(f"pmod(hour, {hours})"))
+    every = Window.partitionBy()
+    shape = past.groupBy("slot").agg(F.sum("n").alias("slot_trips"), F.min("hour").alias("first")).select(  # at most 168 rows
+        "slot", "slot_trips", F.sum("slot_trips").over(every).alias("all_trips"), (-F.min("first").over(every) / hours).alias("weeks")
+    )
+    own = past.groupBy("PULocationID", "slot").agg(F.sum("n").alias("own_trips"))
+    zones = own.groupBy("PULocationID").agg(F.sum("own_trips").alias("zone_trips"))
+    grid = zones.withColumn("slot", F.expr(f"explode(sequence(0L, {hours - 1}L))")).join(shape, "slot", "left")
+    came = counted.where("hour >= 0").select("PULocationID", F.col("hour").alias("slot"), F.col("n").alias("n_trips"))
+    rows = grid.join(own, ["PULocationID", "slot"], "left").join(came, ["PULocationID", "slot"], "left").fillna(0)
+    return rows.withColumn("shaped", F.expr("coalesce(try_divide(zone_trips * slot_trips, all_trips), 0)")).select(
+        "PULocationID",
+        F.expr(f"timestampadd(HOUR, CAST(slot AS INT), timestamp_ntz '{week}')").alias("hour_start"),
+        "n_trips",
+        F.expr(f"coalesce(try_divide(shaped + (own_trips - shaped) * shaped / (shaped + {PRIOR_TRIPS}), weeks), 0)").alias("predicted_trips"),
+    )
+
+
+def zone_demand_forecast_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return zone_demand_forecast(silver_rows(read_trips(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------ trips on the road
 
 

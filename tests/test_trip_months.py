@@ -114,3 +114,16 @@ def test_trips_on_the_road(spark):
         (at(1, 0, 2), 0, 1, at(1, 0, 2)),
         (at(2, 0, 2), 0, 1, at(2, 0, 2)),
     ]
+
+
+def test_forecast_uses_the_past_only(spark):
+    """A zone with a trip every Monday at 8, and another that begins in the week of the forecast."""
+    mondays = [trip(T(2024, 3, day, 8, 15)) for day in (4, 11, 18)]
+    week = [trip(T(2024, 3, 25, 8, 5)), trip(T(2024, 3, 25, 8, 6)), trip(T(2024, 3, 26, 9), zone=2)]
+    known = ingest.zone_demand_forecast(ingest.silver_rows(frame(spark, mondays + week))).collect()
+    assert len(known) == 168 and {r.PULocationID for r in known} == {1}
+    busy = [r for r in known if r.n_trips or r.predicted_trips]
+    assert [(r.hour_start, r.n_trips) for r in busy] == [(T(2024, 3, 25, 8), 2)]
+    assert abs(busy[0].predicted_trips - 3 / (496 / 168)) < 1e-9  # three trips since the first one, 496 hours earlier
+    without = ingest.zone_demand_forecast(ingest.silver_rows(frame(spark, mondays))).collect()
+    assert {r.hour_start: r.predicted_trips for r in without} == {r.hour_start: r.predicted_trips for r in known}
