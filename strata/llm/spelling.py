@@ -33,7 +33,7 @@ GROUP[[ord(c) for c in COMMON + "".join(c for c in LETTERS if c not in COMMON)]]
 #: Words of a cell above which cells are cut at a further level.
 CELL_WORDS = 40_000
 #: Rows of a task that are searched together, and steps of the search held at a time.
-BATCH_BYTES, MOST_STEPS = 4 << 20, 1 << 18
+BATCH_BYTES, MOST_STEPS = 2 << 20, 1 << 16
 #: Nodes with so few words are not searched further: their words are compared at once.
 FEW = 4
 
