@@ -21,8 +21,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 
 #: Common given names by script and gender.
 GIVEN_NAMES = {
-    "latin female": "Alice Amelia Anna Camille Carmen Charlotte Claire Elena Emily Emma Hannah Heidi Ingrid Isabella Julia Katharina Laura Lucia Maria Marie Olivia Paula Sarah Sofia Sophie".split(),
-    "latin male": "Alexander Andrew Antonio Carlos Daniel David Felix Francois Hans Henry Jacques James Javier John Jose Juan Klaus Lukas Michael Miguel Pierre Robert Thomas Wolfgang William".split(),
+    "latin female": "Alice Amanda Amelia Amy Angela Anna Barbara Brenda Camille Carmen Carol Charlotte Claire Cynthia Deborah Donna Dorothy Elena Elizabeth Emily Emma Fatima Hannah Heidi Helen Ingrid Isabella Jennifer Jessica Julia Karen Katharina Katherine Kimberly Laura Linda Lisa Lucia Margaret Maria Marie Mary Melissa Michelle Nancy Nicole Olivia Patricia Paula Priya Rachel Rebecca Ruth Sandra Sarah Sharon Sofia Sophie Stephanie Susan".split(),
+    "latin male": "Ahmed Alexander Andrew Anthony Antonio Benjamin Brian Carlos Charles Christopher Daniel David Donald Edward Eric Felix Francois Gary George Hans Henry Jacques James Jason Javier Jeffrey John Jonathan Jose Joseph Joshua Juan Kenneth Kevin Klaus Larry Lukas Matthew Michael Miguel Mohammed Nicholas Patrick Paul Peter Pierre Rahul Raymond Richard Robert Ronald Ryan Samuel Scott Stephen Steven Thomas Timothy William Wolfgang".split(),
     "cyrillic female": "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     "cyrillic male": "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Сергей Юрий".split(),
 }
@@ -72,7 +72,6 @@ PARTICLES = "da de del della der di dos du la las le los van von y zu".split()
 #: The next word of a name, after particles and initials.
 NEXT_NAME = re.compile(rf" (?:(?:{'|'.join(PARTICLES)}|[^\W\d_a-zа-я]\.) )*({CAPITALISED})\b")
 WORD = re.compile(rf"\b{CAPITALISED}")
-MOST_SURNAMES = 3
 ALL_GIVEN = {n for names in GIVEN_NAMES.values() for n in names}
 HAS_DIGIT = re.compile("[0-9]")
 
@@ -183,17 +182,21 @@ def _find_names(text: str) -> list[tuple[int, int, str]]:
     A name goes on up to the next title, or up to a given name after a surname. Surnames after
     the first are words that the text does not also write in lower case.
     """
-    found, known, at = [], set(), 0
+    found, known, at, plain = [], set(), 0, None
     while m := NAME_PATTERN.search(text, at):
         at = m.end()
         titled = m[1] in TITLES
         if m.start() and text[m.start() - 1].isalnum() or m[2] and not titled:
             continue
         words, surnames = [], 0
-        while surnames < MOST_SURNAMES and (n := NEXT_NAME.match(text, at)):
+        while n := NEXT_NAME.match(text, at):
             word = n[1]
-            if word in TITLES or word[0].islower() or surnames and (word in ALL_GIVEN or f" {word.lower()} " in text and word.lower() != word):
+            if word in TITLES or word[0].islower() or surnames and word in ALL_GIVEN:
                 break
+            if surnames:
+                plain = plain or set(text.split(" ")[1:-1])
+                if word.lower() in plain and word.lower() != word:
+                    break
             surnames += word not in ALL_GIVEN
             words.append(word)
             at = n.end()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm.packing import LENGTHS, best_fit, pack_sequences
+from strata.llm.packing import LENGTHS, best_fit, pack_sequences, sequence_cost
 from strata.llm.personal import _shift, find_entities, replace_personal_data, surrogate
 from strata.llm.tokens import TOKENIZER, count_tokens, read_token_files, with_checksums, write_token_files
 from strata.runtime import new_folder
@@ -58,10 +58,41 @@ def test_packed_pieces_cover_documents_without_overlap(spark):
 
 
 def test_best_fit_takes_the_fullest_bin():
-    places, bins = best_fit([6, 5, 4, 3], (4, 10), 10)
+    places, bins = best_fit([6, 5, 4, 3], (4, 10))
     assert [b for b, _ in places] == [0, 1, 0, 1] and bins == [10, 10]
 
 
+def cheapest(sizes: list[int], bins: tuple[int, ...] = ()) -> float:
+    """Cost of the best packing, by trying every bin for every item."""
+    if not sizes:
+        return sum(sequence_cost(min(x for x in LENGTHS if x >= used)) for used in bins)
+    first, *rest = sizes
+    tries = [(*bins[:i], used + first, *bins[i + 1 :]) for i, used in enumerate(bins) if used + first <= max(LENGTHS)]
+    return min(cheapest(rest, some) for some in [*tries, (*bins, first)])
+
+
+def test_best_fit_is_close_to_the_best_packing():
+    rng = np.random.default_rng(8)
+    ratios = []
+    for _ in range(60):
+        sizes = [int(n) for n in rng.integers(1, rng.choice([1500, 4000, 8193]), 7)]
+        ratios.append(sum(map(sequence_cost, best_fit(sizes, LENGTHS)[1])) / cheapest(sizes))
+    assert min(ratios) > 1 - 1e-9 and np.median(ratios) < 1.001 and max(ratios) < 1.35
+
+
+def test_sequences_do_not_depend_on_the_session(spark):
+    rng = np.random.default_rng(5)
+    counts = spark.createDataFrame([(i, int(n)) for i, n in enumerate(rng.lognormal(6, 1, 500))], "doc_id bigint, n_tokens bigint")
+    before, results = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (4, 50):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append(sorted(pack_sequences(counts.repartition(partitions), group_tokens=100_000).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and len(results[0]) == 500
+
+
 def test_shift_is_a_permutation_without_fixed_points():
     for size in (2, 7, 100, 1009):
         image = [_shift(v, size, b"k") for v in range(size)]
@@ -127,3 +158,9 @@ def test_card_lengths(number):
     text = f"Card {number}."
     assert [(text[a:b], kind) for a, b, kind in find_entities(text)] == [(number, "card")]
     assert find_entities("Part 378282246310006.") == []
+
+
+def test_long_names_go_as_a_whole():
+    # invented people
+    text = "Yesterday Linda Carter Lopez Moreno Vidal met Rahul Sharma."
+    assert [text[a:b] for a, b, _ in find_entities(text)] == ["Linda Carter Lopez Moreno Vidal", "Rahul Sharma"]
