@@ -48,20 +48,21 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 class ItemIndex:
     """Shingles and MinHash minima of one bounded block of items, partitioned by size."""
 
-    def __init__(self, ids: list, texts: pa.Array, width: int, containment: float) -> None:
+    def __init__(self, ids: pa.Array, texts: pa.Array, width: int, containment: float) -> None:
         self.width, self.containment = width, containment
         rng = np.random.default_rng(7)
         self.multiply = rng.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
         self.add = rng.integers(0, 1 << 32, HASHES, dtype=np.uint32)
         runs, starts = _shingles(texts, width)
-        self.ids, self.sets = [], []
+        filled, self.sets = [], []
         by_size = defaultdict(list)
-        for i, item in enumerate(ids):
+        for i in range(len(ids)):
             own = np.unique(runs[starts[i] : starts[i + 1]])
             if len(own):
-                by_size[1 << math.ceil(math.log2(starts[i + 1] - starts[i]))].append(len(self.ids))
-                self.ids.append(item)
+                by_size[1 << math.ceil(math.log2(starts[i + 1] - starts[i]))].append(len(filled))
+                filled.append(i)
                 self.sets.append(own)
+        self.ids = ids.take(pa.array(filled, pa.int64()))
         self.minima = {}
         for size, members in by_size.items():
             owners = np.array(members)
@@ -134,7 +135,7 @@ def _indexes(items: DataFrame, width: int, containment: float, block_items: int)
     blocks = math.ceil(items.count() / block_items)
     for k in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).toArrow()
-        index = ItemIndex(part["item_id"].to_pylist(), part["text"].combine_chunks(), width, containment)
+        index = ItemIndex(part["item_id"].combine_chunks(), part["text"].combine_chunks(), width, containment)
         yield items.sparkSession.sparkContext.broadcast(index)
 
 
@@ -143,7 +144,8 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, width: int = 5, cont
 
     ``items`` has ``item_id`` and ``text``. Words are compared in lower case without punctuation.
     The documents are read once for each ``block_items`` items, so no broadcast grows with the
-    item table. Null and empty texts on either side match nothing.
+    item table. Null and empty texts on either side match nothing. Items of fewer than ``width``
+    words are one shingle and match only documents that consist of the same words.
     """
     id_type, item_type = docs.schema["doc_id"].dataType, items.schema["item_id"].dataType
     schema = f"doc_id {id_type.simpleString()}, item_id {item_type.simpleString()}, containment double"
@@ -156,7 +158,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, width: int = 5, cont
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].take(pa.array([t for t, _, _ in hits], pa.int64())),
-                        pa.array([shared.value.ids[i] for _, i, _ in hits], pa.int64() if item_type.typeName() == "long" else None),
+                        shared.value.ids.take(pa.array([i for _, i, _ in hits], pa.int64())),
                         pa.array([c for _, _, c in hits], pa.float64()),
                     ],
                     ["doc_id", "item_id", "containment"],

@@ -43,6 +43,8 @@ def _common_words(words: Words) -> np.ndarray:
     """Sorted hashes of the words that stand in enough texts, the most frequent if there are many."""
     texts = np.repeat(np.arange(len(words.starts) - 1), np.diff(words.starts))
     hashes = word_hashes(_plain(words.vocabulary))[words.codes]
+    if not len(hashes):
+        return hashes
     order = np.lexsort((texts, hashes))
     hashes, texts = hashes[order], texts[order]
     new = np.append(True, (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1]))

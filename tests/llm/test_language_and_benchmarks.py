@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.llm.benchmarks import drop_contaminated, find_benchmark_items
@@ -58,3 +59,12 @@ def test_items_found_by_exact_containment(spark):
     assert kept.columns == table.columns
     assert {r.doc_id for r in kept.collect()} == set(range(len(docs))) - {d for d, _ in expected}
     assert find_benchmark_items(table, bench.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint", "string"])
+def test_item_ids_keep_their_type(spark, kind):
+    text = "one two three four five six seven"
+    docs = spark.createDataFrame([(1, f"so {text} then"), (2, None)], "doc_id int, text string")
+    items = spark.createDataFrame([(7, text), (8, "")], "item_id int, text string").withColumn("item_id", F.col("item_id").cast(kind))
+    found = find_benchmark_items(docs, items)
+    assert [(r.doc_id, str(r.item_id)) for r in found.collect()] == [(1, "7")] and dict(found.dtypes)["item_id"] == kind

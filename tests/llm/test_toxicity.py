@@ -64,3 +64,8 @@ def test_held_out_texts_are_told_apart(spark):
 def test_one_label_gives_its_share():
     model = fit(pa.array(["a b", "c"]), np.zeros(2, np.float32))
     assert (score_texts(model, pa.array(["a", "zz"])) < 0.5).all()
+
+
+def test_texts_without_words_train_a_model():
+    model = fit(pa.array(["", " \n", ""]), np.array([1, 0, 0], np.float32))
+    assert np.isfinite(score_texts(model, pa.array(["some words", None]))).all()
