@@ -52,3 +52,14 @@ def test_similarity_is_the_same_both_ways(spark):
     movies = spark.createDataFrame([], "movieId long, title string, genres string")
     found = {(r.movieId, r.similar_movieId): (r.n_common, r.similarity) for r in similar_movies(ratings, movies, min_common=2).collect()}
     assert found and all(found[b, a] == v for (a, b), v in found.items())
+
+
+def test_pairs_are_not_shuffled(spark, monkeypatch):
+    """Only blocks of items travel, whose size follows the table and not the pairs of each user's items."""
+    monkeypatch.setattr(similarity, "ROWS_TOGETHER", 4)  # many small blocks
+    rows = [(u, f"item {i}", float((u * i) % 4)) for u in range(6) for i in range(12)]
+    found = similarity.item_correlations(spark.createDataFrame(rows, "u long, i string, v double"), "u", "i", "v", 6)
+    assert "hashpartitioning(item_a" not in found._jdf.queryExecution().executedPlan().toString()
+    pairs = [(r.item_a, r.item_b) for r in found.collect()]
+    varied = sorted({i for u, i, v in rows if int(i[5:]) % 4})
+    assert sorted(pairs) == [(a, b) for a in varied for b in varied if a < b]
