@@ -6,13 +6,15 @@ A sale (``id_mutation``) spans one row per lot, each repeating the whole sale pr
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from strata.functions.numeric import half_away_ratio, round_half_away, scaled_long, scaled_long_sql, scaled_to_double
 from strata.functions.temporal import month_start
-from strata.operators.nearby import pairs_within
+from strata.operators.nearby import great_circle_between, summarise_nearby
 from strata.operators.profiling import reconcile_counts
 from strata.plans import oracle_sql as q
 from strata.plans.tables import read_table
@@ -228,19 +230,32 @@ def comparable_home_sales(raw: DataFrame, metres: float = 1000, days: int = 365)
 
     Homes are whole sales of a single home whose place is known.  Comparables are of the same type,
     at most ``metres`` away, and sold 1 to ``days`` days earlier; a home without any stays, with nulls.
-    Medians are exact: prices per square metre are whole numbers, which are counted, not listed.
+    Medians are exact, and taken where near homes meet, so that pairs of homes are never shuffled.
     """
     homes = _whole_sales(raw).where("n_homes = 1 AND longitude IS NOT NULL AND latitude IS NOT NULL").select(
-        "id_mutation", "date_mutation", "price_m2", *_HOME
+        "id_mutation", "date_mutation", "price_m2", *_HOME, F.unix_date("date_mutation").alias("day")
     )
-    others = homes.select(*[F.col(c).alias(f"other_{c}") for c in homes.columns])
-    alike = [F.expr("type_local = other_type_local"), F.expr(f"datediff(date_mutation, other_date_mutation) BETWEEN 1 AND {days}")]
-    near = pairs_within(homes, others, ["latitude", "longitude", "other_latitude", "other_longitude"], metres, alike)
-    expected = near.groupBy("id_mutation").agg(F.count(F.lit(1)).alias("n"), F.median("other_price_m2").alias("expected_price_m2"))
-    return homes.join(expected, "id_mutation", "left").select(
-        "id_mutation", "date_mutation", "type_local", "price_m2", F.coalesce("n", F.lit(0)).alias("n_comparables"), "expected_price_m2",
-        F.expr("100 * (price_m2 - expected_price_m2) / expected_price_m2").alias("difference_pct"),
+
+    def expected(some: pa.Table, others: pa.Table) -> pa.Table:
+        others = others.sort_by("day")
+        lat, lon, price, days_sold = (others[c].to_numpy() for c in ("latitude", "longitude", "price_m2", "day"))
+        sold = some["day"].to_numpy()
+        first, last = np.searchsorted(days_sold, sold - days), np.searchsorted(days_sold, sold)
+        n, median = np.zeros(len(sold), np.int64), np.full(len(sold), np.nan)
+        for i, (y, x) in enumerate(zip(some["latitude"].to_numpy(), some["longitude"].to_numpy())):
+            then = slice(first[i], last[i])
+            near = price[then][great_circle_between(y, x, lat[then], lon[then]) <= metres]
+            n[i] = len(near)
+            if len(near):
+                median[i] = np.median(near)
+        found = some.select(["id_mutation", "date_mutation", "type_local", "price_m2"])
+        return found.append_column("n_comparables", pa.array(n)).append_column("expected_price_m2", pa.array(median, mask=n == 0))
+
+    compared = summarise_nearby(
+        homes, homes.select("type_local", "latitude", "longitude", "price_m2", "day"), ["latitude", "longitude"] * 2, metres, ["type_local"],
+        expected, "id_mutation string, date_mutation date, type_local string, price_m2 double, n_comparables bigint, expected_price_m2 double",
     )
+    return compared.withColumn("difference_pct", F.expr("100 * (price_m2 - expected_price_m2) / expected_price_m2"))
 
 
 COMPARABLE_HOME_SALES_SQL = f"""

@@ -52,6 +52,12 @@ def test_comparable_homes(spark):
     assert tuple(found["too long ago"])[3:] == (9000.0, 0, None, None)
 
 
+def test_pairs_of_homes_are_not_shuffled(spark):
+    """Medians are taken where near homes meet; no join makes a row for each pair."""
+    found = comparable_home_sales(spark.createDataFrame([], PROPERTY_SALES))
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bikes_near_an_empty_station(spark):
     at = lambda hour, minute: dt.datetime(2024, 3, 4, hour, minute, tzinfo=dt.timezone.utc)
     stations = spark.createDataFrame(
