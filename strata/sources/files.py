@@ -164,10 +164,16 @@ def sink_resized(df: DataFrame, path: str, n_files: int, mode: str = "overwrite"
     """Rewrite a table as exactly ``n_files`` Parquet files (none empty when there are at
     least ``n_files`` rows); the rows are unchanged.
 
-    Rows are numbered across partitions and dealt in turn, which takes a count per partition
-    first; a plain ``repartition`` starts anywhere in each partition and can leave gaps."""
+    Partitions are counted first.  If all have rows, and whole partitions make files of at most
+    twice the mean size, each file takes some of them and no row is shuffled.  Otherwise rows are numbered
+    across partitions and dealt in turn; a plain ``repartition`` starts anywhere in each
+    partition and can leave gaps."""
     numbered = df.withColumn("__part", F.spark_partition_id()).withColumn("__row", F.monotonically_increasing_id())
     counts = numbered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    filled, largest, rows = counts.agg(F.count("*"), F.max("__n"), F.sum("__n")).first()
+    if filled >= n_files and filled == df.rdd.getNumPartitions() and largest * -(-filled // n_files) * n_files <= 2 * rows:
+        df.coalesce(n_files).write.mode(mode).parquet(path)
+        return
     first = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__first"))
     turn = (F.col("__first") + F.col("__row").bitwiseAND((1 << 33) - 1)) % n_files
     dealt = numbered.join(F.broadcast(first), "__part").repartitionById(n_files, turn.cast("int"))  # one row per partition

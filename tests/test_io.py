@@ -176,3 +176,9 @@ def test_partitioned_sink_spreads_a_hot_value_over_several_files(spark, scratch)
     assert len(written) >= 3
     assert len(glob.glob(os.path.join(out, "year=2021", "part-*.parquet"))) <= 2
     assert spark.read.parquet(out).count() == 40000
+
+
+def test_resized_files_take_whole_partitions(spark, scratch):
+    files.sink_resized(spark.range(0, 1200, 1, 12), f"{scratch}/whole", 6)
+    found = spark.read.parquet(f"{scratch}/whole").groupBy(F.input_file_name()).agg(F.count("*"), F.countDistinct(F.expr("id div 100"))).collect()
+    assert sorted(tuple(r)[1:] for r in found) == [(200, 2)] * 6
