@@ -129,34 +129,45 @@ def _states(parts: DataFrame, slots: int) -> np.ndarray:
     return states
 
 
-def train_model(docs: DataFrame, teachers: int = 2000) -> Model:
-    """Count all texts, and learn the first weights from some while these are not yet counted.
+def _taught(docs: DataFrame, states: np.ndarray) -> list[np.ndarray]:
+    """What all texts teach about the ``states`` of others: the sums of ``learned``, joined, for each task."""
+    shared = docs.sparkSession.sparkContext.broadcast(Sparse(states))
 
-    About ``teachers`` texts, or a fifth of a small corpus, set the first weights, which every text
-    then adapts to itself. The table of counts grows with the corpus up to 2^24 slots a predictor.
+    def teach(batches):
+        total = 0
+        for batch in batches:
+            texts = sorted(map(_read, batch["text"].to_pylist()))
+            for some in _portions(texts, 1 << 19):
+                total = total + np.concatenate([x.ravel() for x in learned(texts[some], shared.value.array)])
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    few = docs.coalesce(docs.sparkSession.sparkContext.defaultParallelism)
+    sums = [np.frombuffer(r.sums) for r in few.mapInArrow(teach, "sums binary").collect()]
+    shared.destroy()
+    return sums
+
+
+def train_model(docs: DataFrame) -> Model:
+    """Count all texts, and learn the first weights from all of them.
+
+    Weights have to be learned from texts that are not yet counted. So each half of the texts
+    teaches them with the counts of the other half. Every text that is scored then adapts them to
+    itself. The table of counts grows with the corpus up to 2^24 slots a predictor.
     """
-    rows, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     slots = 1 << min(max(size.bit_length() + 3, 18), SLOT_BITS)
-    docs = docs.select("text", F.xxhash64("doc_id", "text").alias("dealt"))
-    teaches = F.pmod("dealt", F.lit(max(5, rows // teachers))) == 0
-    some = materialize(docs.where(teaches), "teaching-texts")
-    others = materialize(_count_parts(docs.where(~teaches), slots), "text-counts")
-    shared = docs.sparkSession.sparkContext.broadcast(Sparse(_states(others, slots)))
+    half = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2))
+    halves = [docs.where(half == k).select("text") for k in (0, 1)]
+    counts = [materialize(_count_parts(some, slots), "text-counts") for some in halves]
     shapes = [(PREDICTORS, 2, 256), (PREDICTORS, GATES), (2, 256 * STEPS), (1,)]
-
-    def teach(rows: pa.Table) -> pa.Table:
-        sums = learned(sorted(map(_read, rows["text"].to_pylist())), shared.value.array)
-        return pa.table({"sums": pa.array([np.concatenate([x.ravel() for x in sums]).tobytes()], pa.binary())})
-
-    groups = some.withColumn("task", F.pmod(F.xxhash64("dealt"), F.lit(4))).groupBy("task")
-    sums = [np.frombuffer(r.sums) for r in groups.applyInArrow(teach, "sums binary").collect()]
-    shared.destroy()
+    sums = [s for some, others in zip(halves, reversed(counts)) for s in _taught(some, _states(others, slots))]
     ends = np.cumsum([np.prod(shape) for shape in shapes])
     total = np.sum(sorted(sums, key=bytes), axis=0) if sums else np.zeros(ends[-1])
     followed, weights, refine, texts = (x.reshape(shape) for x, shape in zip(np.split(total, ends[:-1]), shapes))
     if not sums:
         weights, texts = weights + 0.2, texts + 1
-    every = _add_up(others.unionByName(_count_parts(some, slots)))
+    every = _add_up(counts[0].unionByName(counts[1]))
     return joined_model(_states(every, slots), followed, weights, refine, texts)
 
 

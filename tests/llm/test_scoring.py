@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.llm import scoring
 from strata.llm.mixing import PREDICTORS, PRIOR, count_halves, joined_model, learned, states_of, text_costs
 from strata.llm.scoring import document_scores, score_texts
 
@@ -83,3 +84,11 @@ def test_model_beats_word_counts_on_held_out_texts(spark, tables_medium):
     ids = [r.doc_id for r in spark.read.parquet(f"{tables_medium}/documents.parquet").select("doc_id").collect()]
     assert held[2] == sum(zlib.crc32(str(i).encode()) % 7 == 2 for i in ids)
     assert held[1] > held[0]
+
+
+def test_every_text_teaches_the_weights(spark, monkeypatch):
+    taught = []
+    joined = scoring.joined_model
+    monkeypatch.setattr(scoring, "joined_model", lambda *sums: taught.append(int(sums[-1][0])) or joined(*sums))
+    scoring.train_model(spark.createDataFrame([(i, f"text number {i}") for i in range(60)], "doc_id int, text string"))
+    assert taught == [60]
