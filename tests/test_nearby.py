@@ -76,3 +76,15 @@ def test_bikes_near_an_empty_station(spark):
     spells = spark.createDataFrame([(1, at(9, 0)), (6, at(9, 0)), (7, at(9, 0))], "station_id long, started_at timestamp")
     found = empty_station_alternatives(spells, series, stations).drop("started_at").collect()
     assert sorted(map(tuple, found)) == [(1, 2, 2, 500, 4), (6, 0, None, None, None)]
+
+
+def test_spells_and_stations_near_them_are_not_joined(spark):
+    """Rows shuffled do not grow with the number of stations near each spell."""
+    stations = spark.createDataFrame([(i, 48.85, 2.35 + i / 1e6) for i in range(60)], "station_id long, lat double, lon double")
+    at = dt.datetime(2024, 3, 4, 9, 0, tzinfo=dt.timezone.utc)
+    series = spark.createDataFrame([(i, at, i % 2) for i in range(60)], "station_id long, reported_at timestamp, bikes long")
+    spells = series.where("bikes = 0").select("station_id", F.col("reported_at").alias("started_at"))
+    found = empty_station_alternatives(spells, series, stations)
+    assert {(r.station_id, r.n_alternatives, r.nearest_bikes) for r in found.collect()} == {(i, 30, 1) for i in range(0, 60, 2)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "other_station_id" not in plan and "FlatMapCoGroupsInArrow" in plan
