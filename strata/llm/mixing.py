@@ -1,15 +1,16 @@
 """Text model: hashed-context bit predictors joined by gated, online-trained logistic mixing.
 
-A text is a string of bytes closed by an end byte, and each byte is eight binary choices. For every
-choice, one predictor for each context looks up how often the bit was 0 or 1 after the same last
+A text is a string of bytes closed by an end byte. A byte is spelt in digits of four binary choices,
+frequent bytes in fewer digits. For every choice, one predictor for each context looks up how often the bit was 0 or 1 after the same last
 bytes, or after the same beginning of a word and the word before it. Their log odds are added with
-weights picked by a gate (the bit's number, the byte's place in its word, and whether the longest
+weights picked by a gate (the bit's number, the place in the word, and whether the longest
 bytes and the word before were seen). Each text adapts the weights to itself as it goes on. A last
 table, picked by the byte before and the mixed odds, refines the result.
 """
 
 from __future__ import annotations
 
+import heapq
 from typing import NamedTuple
 
 import numpy as np
@@ -19,15 +20,43 @@ PREDICTORS = len(ORDERS) + 2  # the word so far, alone and after the word before
 SLOT_BITS = 24  # at most
 GATES, STEPS = 128, 97
 PRIOR = 0.4
-PASSES = 2  # over the texts that teach the weights
+AT_ONCE = 1 << 14  # digits after which the weights that are being learned change
 CLOSE = b"\xff"  # not part of any UTF-8 text
-STRETCH = 32  # bytes of a text after which its weights adapt
+STRETCH = 64  # digits of a text after which its weights adapt
+
+
+class Code(NamedTuple):
+    """How bytes are spelt in digits from 0 to 15: a tree of 17 nodes with 16 branches each."""
+
+    nodes: np.ndarray  # byte, place of the digit: the node at which it is chosen
+    digits: np.ndarray  # byte, place of the digit
+    lengths: np.ndarray  # byte
+
+
+def shortest_code(counts: np.ndarray) -> Code:
+    """The code that spells bytes of these ``counts`` in the fewest digits (Huffman's)."""
+    heap = [(int(n), byte, ((byte, ()),)) for byte, n in enumerate(counts)]
+    heapq.heapify(heap)
+    for node in range(16, -1, -1):
+        some = [heapq.heappop(heap) for _ in range(16)]
+        merged = tuple((byte, ((node, digit), *path)) for digit, (*_, members) in enumerate(some) for byte, path in members)
+        heapq.heappush(heap, (sum(n for n, *_ in some), 272 - node, merged))
+    paths = dict(heap[0][2])
+    lengths = np.array([len(paths[byte]) for byte in range(256)])
+    table = np.zeros((2, 256, lengths.max()), np.uint8)
+    for byte, path in paths.items():
+        table[:, byte, : len(path)] = np.transpose(path)
+    return Code(*table, lengths)
+
+
+HALVES = shortest_code(np.ones(256))  # two digits for each byte
 
 
 class Model(NamedTuple):
     odds: np.ndarray  # predictor, slot: log odds of a one, in sixteenths; 0 where nothing was counted
     weights: np.ndarray  # predictor, gate
     refine: np.ndarray  # bit value, cell
+    code: Code = HALVES
 
 
 def _join(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,31 +107,40 @@ def _contexts_of_some(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     return out, last.astype(np.uint8), np.minimum(at - begin, 3).astype(np.uint8)
 
 
-def _rows(contexts: np.ndarray, half: np.ndarray | int, slots: int) -> np.ndarray:
-    """The block of 16 slots, out of all ``slots``, that a context has for one half of a byte."""
-    mixed = (contexts + half * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)
-    return (mixed >> np.uint32(37 - slots.bit_length())).astype(np.int64)
-
+class Digits(NamedTuple):
+    """All digits of some texts, in order."""
 
-def _choices(data: np.ndarray):
-    """For each of the eight choices: its number, the half's key or None if unchanged, node and bit."""
-    for bit in range(7, -1, -1):
-        key = np.uint32(0) if bit == 7 else (data >> 4).astype(np.uint32) + np.uint32(1) if bit == 3 else None
-        half, left = (data >> 4, bit - 4) if bit > 3 else (data & 15, bit)
-        yield bit, key, (half >> (left + 1)) | (1 << (3 - left)), (half >> left) & 1
+    rows: np.ndarray  # predictor, digit: the block of 16 slots that the digit's context has
+    values: np.ndarray
+    last: np.ndarray  # the byte before
+    gates: np.ndarray  # the part of the gate that does not depend on what was seen
+    starts: np.ndarray  # text
+    lengths: np.ndarray  # text
 
 
-def count_halves(texts: list[bytes], counts: np.ndarray) -> None:
-    """Add both halves of the texts' bytes to ``counts`` (predictor, 16 values of a half for each context)."""
+def _spelt(texts: list[bytes], slots: int, code: Code) -> Digits:
     data, starts, lengths = _join(texts)
-    contexts, *_ = _contexts(data, starts, lengths)
-    slots = counts.shape[1]
-    high = data >> 4
-    cells = np.empty((2, len(data)), np.int64)
-    for k in range(PREDICTORS):
-        np.add(_rows(contexts[k], np.uint32(0), slots) << 4, high, out=cells[0])
-        np.add(_rows(contexts[k], high.astype(np.uint32) + np.uint32(1), slots) << 4, data & 15, out=cells[1])
-        np.add(counts[k], np.bincount(cells.ravel(), minlength=slots), out=counts[k], casting="unsafe")
+    contexts, last, place = _contexts(data, starts, lengths)
+    n = code.lengths[data]
+    ends = np.concatenate([[0], np.cumsum(n)])
+    at = np.repeat(np.arange(len(data)), n)
+    nth = np.arange(len(at)) - ends[at]
+    cell = data[at] * np.int64(code.nodes.shape[1]) + nth
+    key = code.nodes.ravel()[cell] * np.uint32(0x85EBCA6B)
+    rows = np.empty((PREDICTORS, len(at)), np.int32)
+    for row, context in zip(rows, contexts):
+        row[:] = ((context[at] + key) * np.uint32(0xC2B2AE35)) >> np.uint32(37 - slots.bit_length())
+    gates = place[at] * np.uint8(4) + (nth == 0) * np.uint8(64)
+    return Digits(rows, code.digits.ravel()[cell], last[at], gates, ends[starts], ends[starts + lengths] - ends[starts])
+
+
+def count_halves(texts: list[bytes], counts: np.ndarray, code: Code = HALVES) -> None:
+    """Add all digits of the texts to ``counts`` (predictor, 16 values of a digit for each context)."""
+    spelt = _spelt(texts, counts.shape[1], code)
+    for own, rows in zip(counts, spelt.rows):
+        cells = np.sort((rows << 4) | spelt.values)
+        first = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
+        own[cells[first]] += np.diff(first, append=len(cells)).astype(own.dtype)
 
 
 def states_of(counts: np.ndarray) -> np.ndarray:
@@ -112,94 +150,108 @@ def states_of(counts: np.ndarray) -> np.ndarray:
         first = 8 >> left
         pairs[:, first : 2 * first] = counts.reshape(-1, first, 2, 1 << left).sum(axis=3)
     zeros, ones = pairs.reshape(-1, 2).T
-    odds = np.log((ones + PRIOR) / (zeros + PRIOR))
-    return np.where(np.maximum(zeros, ones) <= 5, ones * 6 + zeros, 36 + np.clip(np.rint(odds * 10) + 110, 0, 219)).astype(np.uint8)
+    states = ones * 6 + zeros
+    many = np.flatnonzero(np.maximum(zeros, ones) > 5)
+    odds = np.log((ones[many] + PRIOR) / (zeros[many] + PRIOR))
+    states[many] = 36 + np.clip(np.rint(odds * 10) + 110, 0, 219)
+    return states.astype(np.uint8)
 
 
-def learned(texts: list[bytes], states: np.ndarray) -> list[np.ndarray]:
+def learned(texts: list[bytes], states: np.ndarray, code: Code = HALVES) -> list[np.ndarray]:
     """What texts that were not counted teach about ``states`` (predictor, slot), as sums to add up.
 
     The sums are, for each predictor and state, how often a bit of 0 or 1 followed; the weights
     times the number of texts; the refining table; and the number of texts.
     """
-    data, starts, lengths = _join(texts)
-    contexts, *_ = _contexts(data, starts, lengths)
-    followed = np.zeros((PREDICTORS, 2, 256))
-    for k in range(PREDICTORS):
-        for _, key, node, bits in _choices(data):
-            if key is not None:
-                rows = _rows(contexts[k], key, states.shape[1]) << 4
-            followed[k] += np.bincount(states[k][rows + node] + bits.astype(np.int64) * 256, minlength=512).reshape(2, -1)
-    model = joined_model(states, followed, np.full((PREDICTORS, GATES), 0.2), np.zeros((2, 256 * STEPS)), np.ones(1))
-    for _ in range(PASSES):
-        cells = text_costs(texts, model, learn=True)
-    model.refine[:] = cells.reshape(2, -1)
-    return [followed, model.weights * len(texts), model.refine, np.array([len(texts)])]
+    spelt = _spelt(texts, states.shape[1], code)
+    followed, weights, reached = np.zeros((PREDICTORS, 2, 256)), np.full((GATES, PREDICTORS), 0.2), np.zeros(2 * 256 * STEPS)
+    blocks = states.ravel().view(np.complex128)  # 16 slots are read at once
+    tables = np.arange(PREDICTORS)[:, None] * (states.shape[1] >> 4)
+    for a in range(0, len(spelt.values), AT_ONCE):
+        some = slice(a, a + AT_ONCE)
+        values, last, cells = spelt.values[some], spelt.last[some] * np.int64(STEPS), []
+        block = blocks.take(spelt.rows[:, some] + tables).view(np.uint8).reshape(PREDICTORS, -1)
+        first = np.arange(len(values)) * 16
+        odds_of = _odds(followed).astype(np.float32) / 16  # as far as is known by now
+        for left in range(3, -1, -1):
+            bits, at = (values >> left) & 1, first + ((values >> (left + 1)) | (8 >> left))
+            odds = np.empty((PREDICTORS, len(values)), np.float32)
+            for k in range(PREDICTORS):
+                seen = block[k].take(at)
+                odds_of[k].take(seen, out=odds[k], mode="clip")
+                followed[k] += np.bincount(seen + bits * np.uint16(256), minlength=512).reshape(2, -1)
+            gates = spelt.gates[some] + np.int64(16 * left) + (odds[len(ORDERS) - 1] != 0) + 2 * (odds[-1] != 0)
+            mixed = np.einsum("kn,nk->n", odds, weights.astype(np.float32).take(gates, axis=0)).clip(-12, 12)
+            error = bits - 1 / (1 + np.exp(-mixed))
+            cells.append(_cells(mixed, last, bits))
+            # steps of this length never go too far: the curvature is at most a quarter of the squares
+            steepest = np.bincount(gates, np.einsum("kn,kn->n", odds, odds), GATES) / 4 + 1
+            weights += np.stack([np.bincount(gates, error * o, GATES) for o in odds], axis=1) / steepest[:, None]
+        reached += np.bincount(np.concatenate(cells), minlength=len(reached))
+    return [followed, weights.T * len(texts), reached.reshape(2, -1), np.array([len(texts)])]
 
 
-def joined_model(states: np.ndarray, followed: np.ndarray, weights: np.ndarray, refine: np.ndarray, texts: np.ndarray) -> Model:
-    """The model that follows from the sums of ``learned``."""
+def _cells(mixed: np.ndarray, last: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Cells of the refining table."""
+    return ((mixed + 12) * np.float32((STEPS - 1) / 24) + np.float32(0.5)).astype(np.int64) + last + bits * np.int64(256 * STEPS)
+
+
+def _odds(followed: np.ndarray) -> np.ndarray:
+    """Log odds of a one after each state, in sixteenths."""
     state = np.arange(256)
     own = np.where(state < 36, np.log((state // 6 + PRIOR) / (state % 6 + PRIOR)), (state - 146) / 10)
     chance = 1 / (1 + np.exp(-own))  # what the counts themselves say, for states that followed little
     odds = np.rint(16 * np.log((followed[:, 1] + 8 * chance) / (followed[:, 0] + 8 * (1 - chance)))).clip(-127, 127)
-    odds = np.where(state == 0, 0, np.where(odds == 0, 1, odds)).astype(np.int8)
-    return Model(np.stack([o[s] for o, s in zip(odds, states)]), (weights / texts).astype(np.float32), refine)
+    return np.where(state == 0, 0, np.where(odds == 0, 1, odds)).astype(np.int8)
+
+
+def joined_model(states: np.ndarray, followed: np.ndarray, weights: np.ndarray, refine: np.ndarray, texts: np.ndarray) -> Model:
+    """The model that follows from the sums of ``learned``."""
+    return Model(np.stack([o[s] for o, s in zip(_odds(followed), states)]), (weights / texts).astype(np.float32), refine)
 
 
-def text_costs(texts: list[bytes], model: Model, learn: bool = False, rate: float = 0.005) -> np.ndarray:
+def text_costs(texts: list[bytes], model: Model, rate: float = 0.005) -> np.ndarray:
     """Log2 probability of each whole text, its end included.
 
-    The probabilities of all possible texts add up to one. ``learn`` adapts the model's weights for
-    all texts, instead of each text's own, and returns how often each cell of the refining table
-    was reached.
+    The probabilities of all possible texts add up to one. Each text adapts the weights to itself.
     """
     order = np.argsort([-len(t) for t in texts], kind="stable")
-    data, starts, lengths = _join([texts[i] for i in order])
-    contexts, before, place = _contexts(data, starts, lengths)
+    slots = model.odds.shape[1]
+    spelt = _spelt([texts[i] for i in order], slots, model.code)
+    by_length = np.argsort(-spelt.lengths, kind="stable")
+    order, starts, lengths = order[by_length], spelt.starts[by_length], spelt.lengths[by_length]
     # stretches of all texts in the order in which they are read: the first of each text, the second...
     stretches = -(-lengths // STRETCH)
     alive = np.searchsorted(-stretches, -np.arange(stretches[0]), "left")
-    slots, weights = model.odds.shape[1], model.weights / 16
+    weights = np.ascontiguousarray(model.weights.T / 16)
     blocks = model.odds.ravel().view(np.complex128)  # 16 slots are read at once
     tables = np.arange(PREDICTORS)[:, None] * (slots >> 4)
     middle = np.tile(np.linspace(-12, 12, STEPS), 256)
     expected = 1 / (1 + np.exp(-middle))
     chances = (model.refine[1] + 30 * expected) / (model.refine.sum(axis=0) + 30)
     costs = np.log2(np.clip([1 - chances, chances], 1e-6, 1 - 1e-6)).astype(np.float32).ravel()
-    own = np.zeros((8, PREDICTORS, len(texts), 1), np.float32)
-    total, reached = np.zeros(len(texts)), []
+    own = np.zeros((4, PREDICTORS, len(texts), 1), np.float32)
+    total = np.zeros(len(texts))
     every = np.arange(PREDICTORS * len(texts) * STRETCH) * 16
     for step, m in enumerate(alive):
         at = starts[:m, None] + step * STRETCH + np.arange(STRETCH)
-        valid = at < (starts + lengths)[:m, None]
-        at = np.minimum(at, len(data) - 1).ravel()
-        valid = valid.ravel().astype(np.float32)
-        now, hashed, last, gate = data[at], contexts.take(at, axis=1), before[at].astype(np.int64) * STEPS, place[at] * np.int64(4)
+        valid = (at < (starts + lengths)[:m, None]).ravel().astype(np.float32)
+        at = np.minimum(at, len(spelt.values) - 1).ravel()
+        values, last, gate = spelt.values[at], spelt.last[at] * np.int64(STEPS), spelt.gates[at].astype(np.int64)
+        block = blocks.take(spelt.rows.take(at, axis=1) + tables).view(np.int8).ravel()
         cost, first = np.zeros(len(at), np.float32), every[: PREDICTORS * len(at)].reshape(PREDICTORS, -1)
-        for bit, key, node, bits in _choices(now):
-            if key is not None:
-                block = blocks.take(_rows(hashed, key, slots) + tables).view(np.int8).ravel()
-            odds = block.take(first + node).astype(np.float32)
-            gates = gate + (odds[len(ORDERS) - 1] != 0) + 2 * (odds[-1] != 0) + bit * 16
-            used = weights.take(gates, axis=1).reshape(PREDICTORS, m, STRETCH)
-            used += own[bit, :, :m]
+        for left in range(3, -1, -1):
+            odds = block.take(first + ((values >> (left + 1)) | (8 >> left))).astype(np.float32)
+            if left == 3:
+                gate += (odds[len(ORDERS) - 1] != 0) + 2 * (odds[-1] != 0)  # whatever was seen has odds at the first choice
+            bits = (values >> left) & 1
+            used = np.ascontiguousarray(weights.take(gate + 16 * left, axis=0).T).reshape(PREDICTORS, m, STRETCH)
+            used += own[left, :, :m]
             mixed = np.einsum("kn,kn->n", odds, used.reshape(PREDICTORS, -1)).clip(-12, 12)
             error = (bits - 1 / (1 + np.exp(-mixed))) * valid
-            cells = ((mixed + 12) * np.float32((STEPS - 1) / 24) + np.float32(0.5)).astype(np.int64) + last
-            cells += bits * np.int64(256 * STEPS)
-            cost += costs.take(cells)
-            if learn:
-                for k in range(PREDICTORS):
-                    model.weights[k] += np.bincount(gates, error * odds[k], GATES) * (1.0 / (16 * len(texts) * STRETCH))
-                reached.append(cells[valid > 0])
-            else:
-                own[bit, :, :m, 0] += rate / 256 * np.einsum("kms,ms->km", odds.reshape(PREDICTORS, m, STRETCH), error.reshape(m, STRETCH))
-        if learn:
-            weights = model.weights / 16
+            cost += costs.take(_cells(mixed, last, bits))
+            own[left, :, :m, 0] += rate / 256 * np.einsum("kms,ms->km", odds.reshape(PREDICTORS, m, STRETCH), error.reshape(m, STRETCH))
         total[:m] += (cost * valid).reshape(m, STRETCH).sum(axis=1)
-    if learn:
-        return np.bincount(np.concatenate(reached), minlength=2 * 256 * STEPS)
     out = np.empty(len(texts))
     out[order] = total
     return out

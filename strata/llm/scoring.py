@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import materialize
-from strata.llm.mixing import GATES, PREDICTORS, SLOT_BITS, STEPS, Model, count_halves, joined_model, learned, states_of, text_costs
+from strata.llm.mixing import GATES, PREDICTORS, SLOT_BITS, STEPS, Code, Model, count_halves, joined_model, learned, shortest_code, states_of, text_costs
 from strata.llm.words import split_words, with_blocks
 
 PART = 1 << 18
@@ -44,11 +44,19 @@ def _read(text: str | None) -> bytes:
     return b" ".join((text or "").encode().lower().split())
 
 
-def _portions(texts: list[bytes], size: int = 1 << 21) -> Iterator[slice]:
-    """Slices of about ``size`` bytes."""
+def _read_all(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[bytes]]:
+    """All texts as the model reads them, about ``size`` bytes at a time, so that no batch is held as a whole."""
+    for batch in batches:
+        for a in range(0, len(batch), 1000):
+            texts = sorted(map(_read, batch["text"].slice(a, 1000).to_pylist()))
+            yield from (texts[some] for some in _portions(texts, size))
+
+
+def _portions(texts: list[bytes], size: int, most: int = 1000) -> Iterator[slice]:
+    """Slices of about ``size`` bytes, and of ``most`` texts at most."""
     begin, held = 0, 0
     for i, text in enumerate(texts):
-        if held and held + len(text) > size:
+        if held and (held + len(text) > size or i - begin == most):
             yield slice(begin, i)
             begin, held = i, 0
         held += len(text) + 1
@@ -78,7 +86,7 @@ def _opened(packed: bytes, shape: tuple[int, ...], kind: str) -> Sparse:
     return Sparse(np.frombuffer(pa.decompress(packed, int(np.prod(shape)), "zstd", asbytes=True), kind).reshape(shape))
 
 
-def _count_parts(docs: DataFrame, slots: int) -> DataFrame:
+def _count_parts(docs: DataFrame, slots: int, code: Code) -> DataFrame:
     """Counts of all texts, added up, in parts of fixed size. A task for each core holds one table."""
 
     def filled(counts: np.ndarray):
@@ -89,15 +97,13 @@ def _count_parts(docs: DataFrame, slots: int) -> DataFrame:
 
     def run(batches):
         counts, read = np.zeros((PREDICTORS, slots), np.int32), 0
-        for batch in batches:
-            texts = [_read(t) for t in batch["text"].to_pylist()]
-            for some in _portions(texts):
-                size = sum(map(len, texts[some]))
-                if read + size > FLUSH:
-                    yield from filled(counts)
-                    counts[:], read = 0, 0
-                count_halves(texts[some], counts)
-                read += size
+        for texts in _read_all(batches, 1 << 18):
+            size = sum(map(len, texts))
+            if read + size > FLUSH:
+                yield from filled(counts)
+                counts[:], read = 0, 0
+            count_halves(texts, counts, code)
+            read += size
         yield from filled(counts)
 
     few = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
@@ -129,16 +135,14 @@ def _states(parts: DataFrame, slots: int) -> np.ndarray:
     return states
 
 
-def _taught(docs: DataFrame, states: np.ndarray) -> list[np.ndarray]:
+def _taught(docs: DataFrame, states: np.ndarray, code: Code) -> list[np.ndarray]:
     """What all texts teach about the ``states`` of others: the sums of ``learned``, joined, for each task."""
     shared = docs.sparkSession.sparkContext.broadcast(Sparse(states))
 
     def teach(batches):
         total = 0
-        for batch in batches:
-            texts = sorted(map(_read, batch["text"].to_pylist()))
-            for some in _portions(texts, 1 << 19):
-                total = total + np.concatenate([x.ravel() for x in learned(texts[some], shared.value.array)])
+        for texts in _read_all(batches, 1 << 20):
+            total = total + np.concatenate([x.ravel() for x in learned(texts, shared.value.array, code)])
         if np.ndim(total):
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
@@ -148,27 +152,47 @@ def _taught(docs: DataFrame, states: np.ndarray) -> list[np.ndarray]:
     return sums
 
 
-def train_model(docs: DataFrame) -> Model:
+def _count_bytes(words: DataFrame) -> np.ndarray:
+    """Counts of all 256 bytes in texts of these ``words``, each with its number ``n``."""
+
+    def run(batches):
+        total = np.zeros(256)
+        for batch in batches:
+            listed = [w.encode() for w in batch["word"].to_pylist()]
+            n = np.repeat(np.asarray(batch["n"]), [len(w) for w in listed])
+            total += np.bincount(np.frombuffer(b"".join(listed), np.uint8), n, 256)
+            total[32] += np.asarray(batch["n"]).sum()
+        yield pa.RecordBatch.from_arrays([pa.array(range(256)), pa.array(total.astype(np.int64))], ["byte", "n"])
+
+    counts = np.zeros(256, np.int64)
+    for byte, n in words.mapInArrow(run, "byte bigint, n bigint").groupBy("byte").agg(F.sum("n")).collect():
+        counts[byte] = n
+    return counts
+
+
+def train_model(docs: DataFrame, words: DataFrame | None = None) -> Model:
     """Count all texts, and learn the first weights from all of them.
 
     Weights have to be learned from texts that are not yet counted. So each half of the texts
     teaches them with the counts of the other half. Every text that is scored then adapts them to
-    itself. The table of counts grows with the corpus up to 2^24 slots a predictor.
+    itself. The table of counts grows with the corpus up to 2^24 slots a predictor. ``words`` are those
+    of ``count_words``, if they are known already.
     """
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    slots = 1 << min(max(size.bit_length() + 3, 18), SLOT_BITS)
+    sizes = _count_bytes(words or count_words(docs))
+    code = shortest_code(sizes)
+    slots = 1 << min(max(int(sizes.sum()).bit_length() + 3, 18), SLOT_BITS)
     half = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2))
     halves = [docs.where(half == k).select("text") for k in (0, 1)]
-    counts = [materialize(_count_parts(some, slots), "text-counts") for some in halves]
+    counts = [materialize(_count_parts(some, slots, code), "text-counts") for some in halves]
     shapes = [(PREDICTORS, 2, 256), (PREDICTORS, GATES), (2, 256 * STEPS), (1,)]
-    sums = [s for some, others in zip(halves, reversed(counts)) for s in _taught(some, _states(others, slots))]
+    sums = [s for some, others in zip(halves, reversed(counts)) for s in _taught(some, _states(others, slots), code)]
     ends = np.cumsum([np.prod(shape) for shape in shapes])
     total = np.sum(sorted(sums, key=bytes), axis=0) if sums else np.zeros(ends[-1])
     followed, weights, refine, texts = (x.reshape(shape) for x, shape in zip(np.split(total, ends[:-1]), shapes))
     if not sums:
         weights, texts = weights + 0.2, texts + 1
     every = _add_up(counts[0].unionByName(counts[1]))
-    return joined_model(_states(every, slots), followed, weights, refine, texts)
+    return joined_model(_states(every, slots), followed, weights, refine, texts)._replace(code=code)
 
 
 def score_texts(docs: DataFrame, train: Column) -> DataFrame:
@@ -188,7 +212,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     words = materialize(count_words(docs.where("train")), "words")
     distinct, all_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     base = all_tokens + distinct + 1
-    odds, *rest = train_model(docs.where("train"))
+    odds, *rest = train_model(docs.where("train"), words)
     shared = docs.sparkSession.sparkContext.broadcast((Sparse(odds), rest))
     docs, _ = with_blocks(docs, per_task=1)
 
@@ -215,7 +239,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
         texts = [_read(t) for t in whole]
         order = np.argsort([len(t) for t in texts], kind="stable")  # texts of like length are read together
         bits, sorted_texts = np.empty(len(texts)), [texts[i] for i in order]
-        for some in _portions(sorted_texts):
+        for some in _portions(sorted_texts, 1 << 20, 256):
             bits[order[some]] = text_costs(sorted_texts[some], model)
         size = np.array([len((t or "").encode()) for t in whole]) + 1
         return pa.table(

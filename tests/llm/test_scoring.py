@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import scoring
-from strata.llm.mixing import PREDICTORS, PRIOR, count_halves, joined_model, learned, states_of, text_costs
+from strata.llm.mixing import HALVES, PREDICTORS, PRIOR, count_halves, joined_model, learned, shortest_code, states_of, text_costs
 from strata.llm.scoring import document_scores, score_texts
 
 
@@ -92,3 +92,12 @@ def test_every_text_teaches_the_weights(spark, monkeypatch):
     monkeypatch.setattr(scoring, "joined_model", lambda *sums: taught.append(int(sums[-1][0])) or joined(*sums))
     scoring.train_model(spark.createDataFrame([(i, f"text number {i}") for i in range(60)], "doc_id int, text string"))
     assert taught == [60]
+
+
+def test_frequent_bytes_take_fewer_steps():
+    text = b"the small boat left the old harbour"
+    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    code = shortest_code(counts)
+    paths = {tuple(zip(n[:k], d[:k])) for n, d, k in zip(code.nodes.tolist(), code.digits.tolist(), code.lengths)}
+    assert len(paths) == 256 and sum(16.0 ** -len(p) for p in paths) == 1  # every string of digits spells something
+    assert (counts * code.lengths).sum() < 0.6 * (counts * HALVES.lengths).sum()
