@@ -65,18 +65,8 @@ def _join(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(CLOSE.join([*texts, b""]), np.uint8), np.cumsum(lengths) - lengths, lengths
 
 
-def _contexts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, at_once: int = 1 << 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _contexts(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each predictor's context at each byte, the byte before, and the place in the word."""
-    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(data), at_once)))  # whole texts, few enough for the processor's cache
-    cuts = [*cuts[cuts < len(starts)].tolist(), len(starts)]
-    parts = [
-        _contexts_of_some(data[starts[a] : starts[b - 1] + lengths[b - 1]], starts[a:b] - starts[a], lengths[a:b])
-        for a, b in zip(cuts, cuts[1:])
-    ]
-    return tuple(np.concatenate(part, axis=-1) for part in zip(*parts))
-
-
-def _contexts_of_some(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n, at = len(data), np.arange(len(data))
     first = np.repeat(starts, lengths)
     out = np.empty((PREDICTORS, n), np.uint32)
@@ -118,29 +108,44 @@ class Digits(NamedTuple):
     lengths: np.ndarray  # text
 
 
-def _spelt(texts: list[bytes], slots: int, code: Code) -> Digits:
+def _spelt(texts: list[bytes], slots: int, code: Code, at_once: int = 1 << 16) -> Digits:
     data, starts, lengths = _join(texts)
-    contexts, last, place = _contexts(data, starts, lengths)
-    n = code.lengths[data]
-    ends = np.concatenate([[0], np.cumsum(n)])
-    at = np.repeat(np.arange(len(data)), n)
-    nth = np.arange(len(at)) - ends[at]
-    cell = data[at] * np.int64(code.nodes.shape[1]) + nth
-    key = code.nodes.ravel()[cell] * np.uint32(0x85EBCA6B)
-    rows = np.empty((PREDICTORS, len(at)), np.int32)
-    for row, context in zip(rows, contexts):
-        row[:] = ((context[at] + key) * np.uint32(0xC2B2AE35)) >> np.uint32(37 - slots.bit_length())
-    gates = place[at] * np.uint8(4) + (nth == 0) * np.uint8(64)
-    return Digits(rows, code.digits.ravel()[cell], last[at], gates, ends[starts], ends[starts + lengths] - ends[starts])
-
-
-def count_halves(texts: list[bytes], counts: np.ndarray, code: Code = HALVES) -> None:
-    """Add all digits of the texts to ``counts`` (predictor, 16 values of a digit for each context)."""
-    spelt = _spelt(texts, counts.shape[1], code)
-    for own, rows in zip(counts, spelt.rows):
+    ends = np.concatenate([[0], np.cumsum(code.lengths[data])])
+    rows = np.empty((PREDICTORS, ends[-1]), np.int32)
+    values, last, gates = np.empty((3, ends[-1]), np.uint8)
+    cuts = np.unique(np.searchsorted(starts, np.arange(0, len(data), at_once)))  # whole texts, few enough for the processor's cache
+    cuts = [*cuts[cuts < len(starts)].tolist(), len(starts)]
+    for a, b in zip(cuts, cuts[1:]):
+        begin, end = starts[a], starts[b - 1] + lengths[b - 1]
+        some, part = data[begin:end], slice(ends[begin], ends[end])
+        contexts, before, place = _contexts(some, starts[a:b] - begin, lengths[a:b])
+        at = np.repeat(np.arange(len(some)), code.lengths[some])
+        nth = np.arange(part.start, part.stop) - ends[begin:end].take(at)
+        cell = some.take(at) * np.int64(code.nodes.shape[1]) + nth
+        key = code.nodes.take(cell) * np.uint32(0x85EBCA6B)
+        for row, context in zip(rows, contexts):
+            row[part] = ((context.take(at) + key) * np.uint32(0xC2B2AE35)) >> np.uint32(37 - slots.bit_length())
+        values[part], last[part] = code.digits.take(cell), before.take(at)
+        gates[part] = place.take(at) * np.uint8(4) + (nth == 0) * np.uint8(64)
+    return Digits(rows, values, last, gates, ends[starts], ends[starts + lengths] - ends[starts])
+
+
+def count_halves(texts: list[bytes], counts: np.ndarray, code: Code = HALVES) -> tuple[np.ndarray, np.ndarray]:
+    """Add all digits of the texts to ``counts`` (predictor, 16 values of a digit for each context).
+
+    Returns the cells of the flat ``counts`` that cannot hold their number, and these numbers. Such cells start again at 0.
+    """
+    spelt, full = _spelt(texts, counts.shape[1], code), []
+    for k, (own, rows) in enumerate(zip(counts, spelt.rows)):
         cells = np.sort((rows << 4) | spelt.values)
         first = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]]))
-        own[cells[first]] += np.diff(first, append=len(cells)).astype(own.dtype)
+        cells, n = cells[first], np.diff(first, append=len(cells))
+        n += own[cells]
+        over = np.flatnonzero(n > np.iinfo(own.dtype).max)
+        full.append((cells[over] + k * own.size, n[over]))
+        n[over] = 0
+        own[cells] = n
+    return tuple(map(np.concatenate, zip(*full)))
 
 
 def states_of(counts: np.ndarray) -> np.ndarray:
@@ -223,7 +228,7 @@ def text_costs(texts: list[bytes], model: Model, rate: float = 0.005) -> np.ndar
     # stretches of all texts in the order in which they are read: the first of each text, the second...
     stretches = -(-lengths // STRETCH)
     alive = np.searchsorted(-stretches, -np.arange(stretches[0]), "left")
-    weights = np.ascontiguousarray(model.weights.T / 16)
+    weights = np.ascontiguousarray(model.weights / 16)
     blocks = model.odds.ravel().view(np.complex128)  # 16 slots are read at once
     tables = np.arange(PREDICTORS)[:, None] * (slots >> 4)
     middle = np.tile(np.linspace(-12, 12, STEPS), 256)
@@ -233,25 +238,25 @@ def text_costs(texts: list[bytes], model: Model, rate: float = 0.005) -> np.ndar
     own = np.zeros((4, PREDICTORS, len(texts), 1), np.float32)
     total = np.zeros(len(texts))
     every = np.arange(PREDICTORS * len(texts) * STRETCH) * 16
+    left = np.arange(3, -1, -1)[:, None]  # choices of a digit that follow each of the four
     for step, m in enumerate(alive):
         at = starts[:m, None] + step * STRETCH + np.arange(STRETCH)
-        valid = (at < (starts + lengths)[:m, None]).ravel().astype(np.float32)
+        valid = (at < (starts + lengths)[:m, None]).astype(np.float32)
         at = np.minimum(at, len(spelt.values) - 1).ravel()
-        values, last, gate = spelt.values[at], spelt.last[at] * np.int64(STEPS), spelt.gates[at].astype(np.int64)
+        values, last = spelt.values.take(at).astype(np.int64), spelt.last.take(at) * np.int64(STEPS)
         block = blocks.take(spelt.rows.take(at, axis=1) + tables).view(np.int8).ravel()
-        cost, first = np.zeros(len(at), np.float32), every[: PREDICTORS * len(at)].reshape(PREDICTORS, -1)
-        for left in range(3, -1, -1):
-            odds = block.take(first + ((values >> (left + 1)) | (8 >> left))).astype(np.float32)
-            if left == 3:
-                gate += (odds[len(ORDERS) - 1] != 0) + 2 * (odds[-1] != 0)  # whatever was seen has odds at the first choice
-            bits = (values >> left) & 1
-            used = np.ascontiguousarray(weights.take(gate + 16 * left, axis=0).T).reshape(PREDICTORS, m, STRETCH)
-            used += own[left, :, :m]
-            mixed = np.einsum("kn,kn->n", odds, used.reshape(PREDICTORS, -1)).clip(-12, 12)
-            error = (bits - 1 / (1 + np.exp(-mixed))) * valid
-            cost += costs.take(_cells(mixed, last, bits))
-            own[left, :, :m, 0] += rate / 256 * np.einsum("kms,ms->km", odds.reshape(PREDICTORS, m, STRETCH), error.reshape(m, STRETCH))
-        total[:m] += (cost * valid).reshape(m, STRETCH).sum(axis=1)
+        nodes = (values >> (left + 1)) | (8 >> left)
+        odds = block.take(nodes[:, None] + every[: PREDICTORS * len(at)].reshape(PREDICTORS, -1)).astype(np.float32)
+        # whatever was seen has odds at the first choice
+        gate = spelt.gates.take(at) + (odds[0, len(ORDERS) - 1] != 0) + 2 * (odds[0, -1] != 0) + 16 * left
+        bits = (values >> left) & 1
+        used = np.stack([w.take(gate) for w in weights], axis=1).reshape(4, PREDICTORS, m, STRETCH)
+        used += own[:, :, :m]
+        mixed = np.einsum("lkn,lkn->ln", odds, used.reshape(odds.shape)).clip(-12, 12)
+        error = (bits - 1 / (1 + np.exp(-mixed))).astype(np.float32).reshape(4, m, STRETCH) * valid
+        cost = costs.take(_cells(mixed, last, bits)).sum(axis=0).reshape(m, STRETCH)
+        own[:, :, :m, 0] += rate / 256 * np.einsum("lkms,lms->lkm", odds.reshape(used.shape), error)
+        total[:m] += (cost * valid).sum(axis=1)
     out = np.empty(len(texts))
     out[order] = total
     return out

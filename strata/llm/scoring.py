@@ -7,10 +7,11 @@ probability depends on the order of its words, and the mixture adapts to the tex
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,6 @@ from strata.llm.mixing import GATES, PREDICTORS, SLOT_BITS, STEPS, Code, Model,
 from strata.llm.words import split_words, with_blocks
 
 PART = 1 << 18
-FLUSH = 1 << 31  # bytes after which a task passes its counts on, so that none overflows
 END = ""  # stands for the end of a text; words are never empty
 
 
@@ -49,19 +49,20 @@ def _read_all(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[byt
     for batch in batches:
         for a in range(0, len(batch), 1000):
             texts = sorted(map(_read, batch["text"].slice(a, 1000).to_pylist()))
-            yield from (texts[some] for some in _portions(texts, size))
-
-
-def _portions(texts: list[bytes], size: int, most: int = 1000) -> Iterator[slice]:
-    """Slices of about ``size`` bytes, and of ``most`` texts at most."""
-    begin, held = 0, 0
-    for i, text in enumerate(texts):
-        if held and (held + len(text) > size or i - begin == most):
-            yield slice(begin, i)
-            begin, held = i, 0
-        held += len(text) + 1
+            yield from (texts[some] for some in _portions(map(len, texts), size))
+
+
+def _portions(lengths: Iterable[int], size: int, most: int = 1000) -> Iterator[slice]:
+    """Slices of texts of these ``lengths``: of about ``size`` bytes, and of ``most`` texts at most."""
+    begin, end, held = 0, 0, 0
+    for length in lengths:
+        if held and (held + length > size or end - begin == most):
+            yield slice(begin, end)
+            begin, held = end, 0
+        held += length + 1
+        end += 1
     if held:
-        yield slice(begin, len(texts))
+        yield slice(begin, end)
 
 
 def _pack(counts: np.ndarray) -> bytes:
@@ -79,7 +80,7 @@ class Sparse:
         self.array = array
 
     def __reduce__(self):
-        return _opened, (pa.compress(self.array.tobytes(), "zstd", asbytes=True), self.array.shape, self.array.dtype.str)
+        return _opened, (pa.compress(pa.py_buffer(self.array), "zstd", asbytes=True), self.array.shape, self.array.dtype.str)
 
 
 def _opened(packed: bytes, shape: tuple[int, ...], kind: str) -> Sparse:
@@ -87,51 +88,46 @@ def _opened(packed: bytes, shape: tuple[int, ...], kind: str) -> Sparse:
 
 
 def _count_parts(docs: DataFrame, slots: int, code: Code) -> DataFrame:
-    """Counts of all texts, added up, in parts of fixed size. A task for each core holds one table."""
+    """Counts of all texts, added up, in parts of fixed size. A task for each core holds one table.
 
-    def filled(counts: np.ndarray):
-        parts = counts.reshape(-1, PART)
-        for i in np.flatnonzero(parts.any(axis=1)):
-            packed = _pack(parts[i].astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), pa.array([packed], pa.binary())], ["part", "counts"])
+    The table has two bytes for a count. What does not fit is kept in a short list beside it.
+    """
 
     def run(batches):
-        counts, read = np.zeros((PREDICTORS, slots), np.int32), 0
+        counts, full = np.zeros((PREDICTORS, slots), np.uint16), [(np.empty(0, np.int64),) * 2]
         for texts in _read_all(batches, 1 << 18):
-            size = sum(map(len, texts))
-            if read + size > FLUSH:
-                yield from filled(counts)
-                counts[:], read = 0, 0
-            count_halves(texts, counts, code)
-            read += size
-        yield from filled(counts)
+            full.append(count_halves(texts, counts, code))
+        cells, more = map(np.concatenate, zip(*full))
+        parts = counts.reshape(-1, PART)
+        for i in range(len(parts)):
+            own, total = cells // PART == i, parts[i].astype(np.int64)
+            np.add.at(total, cells[own] % PART, more[own])
+            if total.any():
+                yield pa.RecordBatch.from_arrays([pa.array([i], pa.int64()), pa.array([_pack(total)], pa.binary())], ["part", "counts"])
 
     few = docs.select("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism)
     return _add_up(few.mapInArrow(run, "part bigint, counts binary"))
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
+    """The sum of each part's ``counts``, and the ``states`` that follow from it."""
+
     def add(rows: pa.Table) -> pa.Table:
         total = np.zeros(PART, np.int64)
-        for packed in rows["counts"].to_pylist():
-            total += _unpack(packed)
-        return pa.table({"part": rows["part"][:1], "counts": pa.array([_pack(total)], pa.binary())})
+        for packed in rows["counts"]:
+            total += _unpack(packed.as_py())
+        both = {"counts": _pack(total), "states": states_of(total).tobytes()}
+        return pa.table({"part": rows["part"][:1]} | {name: pa.array([data], pa.binary()) for name, data in both.items()})
 
-    return parts.groupBy("part").applyInArrow(add, "part bigint, counts binary")
+    return parts.select("part", "counts").groupBy("part").applyInArrow(add, "part bigint, counts binary, states binary")
 
 
 def _states(parts: DataFrame, slots: int) -> np.ndarray:
     """States of all slots, one byte for each."""
-
-    def run(batches):
-        for batch in batches:
-            states = [states_of(_unpack(packed)).tobytes() for packed in batch["counts"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["part"], pa.array(states, pa.binary())], ["part", "states"])
-
-    found = parts.mapInArrow(run, "part bigint, states binary").toArrow()
+    found = parts.select("part", "states").toArrow()
     states = np.zeros((PREDICTORS, slots), np.uint8)
-    for part, data in zip(found["part"].to_pylist(), found["states"].to_pylist()):
-        states.reshape(-1, PART)[part] = np.frombuffer(data, np.uint8)
+    for part, data in zip(found["part"].to_pylist(), found["states"]):
+        states.reshape(-1, PART)[part] = np.frombuffer(data.as_buffer(), np.uint8)
     return states
 
 
@@ -214,7 +210,7 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
     base = all_tokens + distinct + 1
     odds, *rest = train_model(docs.where("train"), words)
     shared = docs.sparkSession.sparkContext.broadcast((Sparse(odds), rest))
-    docs, _ = with_blocks(docs, per_task=1)
+    docs, _ = with_blocks(docs, target_bytes=8 << 20, per_task=1)
 
     def ordered(block: pa.Table):
         block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -233,27 +229,23 @@ def score_texts(docs: DataFrame, train: Column) -> DataFrame:
             total = np.concatenate([[0], np.cumsum(values[words.codes], dtype=values.dtype)])
             return total[words.starts[1:]] - total[words.starts[:-1]] + values[-1]
 
+        columns = {
+            "doc_id": block["doc_id"],
+            "train": block["train"],
+            "n_tokens": np.diff(words.starts) + 1,
+            "n_known": summed((n > 0).astype(np.int64)),
+            "train_tokens": np.full(len(block), all_tokens, np.int64),
+            "base_score": summed(np.log10((n + 1) / base)),
+        }
+        del words, n  # large, and not needed while the model reads
         odds, rest = shared.value
         model = Model(odds.array, *rest)
-        whole = block["text"].to_pylist()
-        texts = [_read(t) for t in whole]
-        order = np.argsort([len(t) for t in texts], kind="stable")  # texts of like length are read together
-        bits, sorted_texts = np.empty(len(texts)), [texts[i] for i in order]
-        for some in _portions(sorted_texts, 1 << 20, 256):
-            bits[order[some]] = text_costs(sorted_texts[some], model)
-        size = np.array([len((t or "").encode()) for t in whole]) + 1
-        return pa.table(
-            {
-                "doc_id": block["doc_id"],
-                "train": block["train"],
-                "n_tokens": np.diff(words.starts) + 1,
-                "n_known": summed((n > 0).astype(np.int64)),
-                "train_tokens": np.full(len(block), all_tokens, np.int64),
-                "base_score": summed(np.log10((n + 1) / base)),
-                "score": bits * np.log10(2),
-                "bits_per_byte": -bits / size,
-            }
-        )
+        size = np.asarray(pc.fill_null(pc.binary_length(block["text"]), 0)).astype(np.int64)
+        order = np.argsort(size, kind="stable")  # texts of like length are read together
+        bits = np.empty(len(block))
+        for some in _portions(size[order], 1 << 19, 64):
+            bits[order[some]] = text_costs([_read(t) for t in block["text"].take(order[some]).to_pylist()], model)
+        return pa.table(columns | {"score": bits * np.log10(2), "bits_per_byte": -bits / (size + 1)})
 
     known = docs.groupBy("block").applyInArrow(vocabulary, "block int, code int, word string")
     known = known.join(words, "word", "left").select("block", "code", F.coalesce("n", F.lit(0)).alias("n"))

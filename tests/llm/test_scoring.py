@@ -101,3 +101,20 @@ def test_frequent_bytes_take_fewer_steps():
     paths = {tuple(zip(n[:k], d[:k])) for n, d, k in zip(code.nodes.tolist(), code.digits.tolist(), code.lengths)}
     assert len(paths) == 256 and sum(16.0 ** -len(p) for p in paths) == 1  # every string of digits spells something
     assert (counts * code.lengths).sum() < 0.6 * (counts * HALVES.lengths).sum()
+
+
+def test_small_tables_lose_no_counts():
+    texts = [b"a" * 70_000, b"a" * 140_000 + b" boat", b"a boat"]
+    small, large = (np.zeros((PREDICTORS, 1 << 18), kind) for kind in (np.uint16, np.int64))
+    for text in texts:
+        cells, more = count_halves([text], small)
+        assert len(count_halves([text], large)[0]) == 0
+        large.ravel()[cells] -= more  # what the small table gave back
+    assert large.max() > 0 and (small == large).all()
+
+
+def test_counts_of_long_runs_are_added_up(spark):
+    docs = spark.createDataFrame([(i, "a" * 100_000) for i in range(3)], "doc_id int, text string")
+    rows = scoring._count_parts(docs, 1 << 18, HALVES).collect()
+    assert sum(int(scoring._unpack(bytes(r["counts"])).sum()) for r in rows) == 3 * 100_001 * 2 * PREDICTORS
+    assert all(bytes(r["states"]) == states_of(scoring._unpack(bytes(r["counts"]))).tobytes() for r in rows)
