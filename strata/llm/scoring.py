@@ -20,6 +20,7 @@ from strata.llm.mixing import GATES, PREDICTORS, SLOT_BITS, STEPS, Code, Model,
 from strata.llm.words import split_words, with_blocks
 
 PART = 1 << 18
+PLAIN = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))  # lower case, any white space as a blank
 END = ""  # stands for the end of a text; words are never empty
 
 
@@ -41,7 +42,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def _read(text: str | None) -> bytes:
     """What the model reads of a text: its lower-case words in order, with one blank between them."""
-    return b" ".join((text or "").encode().lower().split())
+    data = (text or "").encode().translate(PLAIN).strip()
+    return b" ".join(data.split()) if b"  " in data else data
 
 
 def _read_all(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[bytes]]:
@@ -84,7 +86,10 @@ class Sparse:
 
 
 def _opened(packed: bytes, shape: tuple[int, ...], kind: str) -> Sparse:
-    return Sparse(np.frombuffer(pa.decompress(packed, int(np.prod(shape)), "zstd", asbytes=True), kind).reshape(shape))
+    array = np.empty(shape, kind)  # numpy asks for large memory pages, which makes scattered reads faster
+    with pa.CompressedInputStream(pa.BufferReader(packed), "zstd") as stream:
+        stream.readinto(array.reshape(-1).view(np.uint8))
+    return Sparse(array)
 
 
 def _count_parts(docs: DataFrame, slots: int, code: Code) -> DataFrame:

@@ -1,6 +1,7 @@
 """Text scores: exact counts, a proper distribution, and held-out gain over plain word counts."""
 
 import math
+import pickle
 import zlib
 from collections import Counter
 from itertools import product
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import scoring
-from strata.llm.mixing import HALVES, PREDICTORS, PRIOR, count_halves, joined_model, learned, shortest_code, states_of, text_costs
+from strata.llm.mixing import HALVES, PREDICTORS, PRIOR, _spelt, count_halves, joined_model, learned, shortest_code, states_of, text_costs
 from strata.llm.scoring import document_scores, score_texts
 
 
@@ -118,3 +119,23 @@ def test_counts_of_long_runs_are_added_up(spark):
     rows = scoring._count_parts(docs, 1 << 18, HALVES).collect()
     assert sum(int(scoring._unpack(bytes(r["counts"])).sum()) for r in rows) == 3 * 100_001 * 2 * PREDICTORS
     assert all(bytes(r["states"]) == states_of(scoring._unpack(bytes(r["counts"]))).tobytes() for r in rows)
+
+
+def test_texts_are_spelt_alike_in_any_company():
+    texts = [b"the small boat", b"", b"a", b"left\x01 the \x02old", b"harbour " * 40, b"the small boat"]
+    code = shortest_code(np.bincount(np.frombuffer(b"".join(texts), np.uint8), minlength=256))
+    together = _spelt(texts, 1 << 18, code, stretch=64, at_once=16)
+    assert not (together.starts % 64).any() and len(together.values) % 64 == 0
+    for text, start, length in zip(texts, together.starts, together.lengths):
+        alone = _spelt([text], 1 << 18, code)
+        assert length == len(alone.values) == code.lengths[[*text, 255]].sum()
+        for one, all_of_them in zip(alone[:4], together[:4]):
+            assert (one == all_of_them[..., start : start + length]).all()
+
+
+def test_texts_are_read_as_lower_case_words():
+    for text in ("Two  Words", " a\tB\r\n", "", "\x1c É\x0bé\u00a0", "one two", None):
+        assert scoring._read(text) == b" ".join((text or "").encode().lower().split())
+    table = np.random.default_rng(1).integers(-3, 3, (4, 1 << 18)).astype(np.int8)
+    opened = pickle.loads(pickle.dumps(scoring.Sparse(table)))
+    assert (opened.array == table).all()
